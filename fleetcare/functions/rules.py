@@ -58,10 +58,14 @@ def parse_number(raw: str | Column) -> Column:
 
 
 def number_rule(raw: str | Column, label: str, minimum: float | None = None,
-                maximum: float | None = None, required: bool = True) -> Column:
-    """Message of the number rule: required, a finite number, then inclusive bounds."""
+                maximum: float | None = None, required: bool = True,
+                parsed: str | Column | None = None) -> Column:
+    """Message of the number rule: required, a finite number, then inclusive bounds.
+
+    `parsed` may name a column already holding parse_number(raw), so the parse runs once.
+    """
     raw = col_of(raw)
-    value = parse_number(raw)
+    value = parse_number(raw) if parsed is None else col_of(parsed)
     checks = []
     if required:
         checks.append(fail_when(is_blank(raw), f"{label} is required"))
