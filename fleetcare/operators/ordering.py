@@ -36,3 +36,24 @@ def top_rows(df: DataFrame, order: list[Column], limit: int, name: str = "positi
     """
     top = df.orderBy(*order).limit(limit)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def top_rows_with_parent(rows: DataFrame, parents: DataFrame, key: str, order: list[Column], limit: int,
+                         name: str = "position", first_fetch: int | None = None) -> DataFrame:
+    """The first `limit` rows in `order` among those whose `key` names a row of `parents`,
+    joined to the parent's columns, with 1-based INT positions.
+
+    Joining every row to its parent before the top-k would shuffle the whole fact table
+    for a short list.  Instead the first `fetch` rows are taken (a per-partition top-k),
+    only they are joined, and while fewer than `limit` survive the fetch grows fourfold.
+    A surviving row outside the fetched ones sorts after all of them, so the result is
+    exact; the loop ends at the latest when the fetch covers the whole table.
+    """
+    fetch = max(first_fetch or 2 * limit, limit)
+    while True:
+        candidates = rows.orderBy(*order).limit(fetch).checkpoint(eager=True)
+        # At most `fetch` rows: a bounded side, safe to broadcast.
+        joined = parents.join(F.broadcast(candidates), key).checkpoint(eager=True)
+        if joined.count() >= limit or candidates.count() < fetch:
+            return top_rows(joined, order, limit, name)
+        fetch *= 4

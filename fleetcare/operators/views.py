@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.functions.labels import (display_status, health_label, record_code, role_label)
 from fleetcare.functions.search import (contains_ignoring_case, like_ignoring_case, matches_text)
-from fleetcare.operators.ordering import number_rows, top_rows
+from fleetcare.operators.ordering import number_rows, top_rows, top_rows_with_parent
 from fleetcare.session import Clock, as_clock
 
 
@@ -147,20 +147,28 @@ def recent_predictions(predictions: DataFrame, equipment: DataFrame, equipment_i
     assets = equipment.select(F.col("id").alias("equipment_id"),
                               F.col("name").alias("equipment_name"),
                               F.col("location").alias("equipment_location"), "equipment_type")
-    return top_rows(rows.join(assets, "equipment_id"), [F.col("id").desc()], n)
+    return top_rows_with_parent(rows, assets, "equipment_id", [F.col("id").desc()], n)
+
+
+def _asset_details(equipment: DataFrame) -> DataFrame:
+    return equipment.select(F.col("id").alias("equipment_id"), F.col("name").alias("equipment_name"),
+                            "category", F.col("location").alias("equipment_location"))
 
 
 def recent_maintenance(logs: DataFrame, equipment: DataFrame, as_of=None, limit: int = 5) -> DataFrame:
     """The most recent jobs by completion date, else scheduled date; future dates count."""
-    rows = jobs_with_assets(logs, equipment, as_of)
     when = F.coalesce("completed_date", "scheduled_date")
-    return top_rows(rows, [when.desc_nulls_last(), F.col("id").desc()], limit)
+    top = top_rows_with_parent(logs, _asset_details(equipment), "equipment_id",
+                               [when.desc_nulls_last(), F.col("id").desc()], limit)
+    return with_display_status(top, as_of)
 
 
 def upcoming_maintenance(logs: DataFrame, equipment: DataFrame, as_of=None, limit: int = 5) -> DataFrame:
     """The next unfinished jobs by scheduled date (overdue first, no date last), then id."""
-    rows = jobs_with_assets(logs, equipment, as_of).where(F.col("status") != "completed")
-    return top_rows(rows, [F.col("scheduled_date").asc_nulls_last(), F.col("id").asc()], limit)
+    open_jobs = logs.where(F.col("status") != "completed")
+    top = top_rows_with_parent(open_jobs, _asset_details(equipment), "equipment_id",
+                               [F.col("scheduled_date").asc_nulls_last(), F.col("id").asc()], limit)
+    return with_display_status(top, as_of)
 
 
 FEED_COLUMNS = ["activity", "record_id", "occurred_at", "equipment_name", "equipment_location",
@@ -205,8 +213,18 @@ def activity_records(predictions: DataFrame, logs: DataFrame, users: DataFrame,
 
 def activity_feed(predictions: DataFrame, logs: DataFrame, users: DataFrame, equipment: DataFrame,
                   as_of=None, limit: int = 500) -> DataFrame:
-    """The newest `limit` records, ties by activity then record id descending."""
-    records = activity_records(predictions, logs, users, equipment, as_of)
+    """The newest `limit` records, ties by activity then record id descending.
+
+    The overall newest records are among each source's newest, so each source is cut to
+    its own top `limit` (predictions and jobs among those whose asset exists) before the
+    union; no source is joined or shuffled whole.
+    """
+    newest_first = [F.col("created_at").desc(), F.col("id").desc()]
+    assets = equipment.select(F.col("id").alias("equipment_id"))
+    preds = top_rows_with_parent(predictions, assets, "equipment_id", newest_first, limit).drop("position")
+    jobs = top_rows_with_parent(logs, assets, "equipment_id", newest_first, limit).drop("position")
+    staff = users.orderBy(*newest_first).limit(limit)
+    records = activity_records(preds, jobs, staff, equipment, as_of)
     feed = top_rows(records, feed_order(), limit).withColumn("position", F.col("position").cast("int"))
     return feed.select("position", *FEED_COLUMNS)
 
