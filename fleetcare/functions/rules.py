@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as Python's str.strip() understands it.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# The characters Python's str.strip() removes: ASCII controls 9-13 and 28-31, space,
+# U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # A decimal or exponent number, optionally signed; NaN and infinities are rejected separately.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -25,8 +27,8 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove surrounding Unicode white space (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), _STRIP, "")
+    """Remove surrounding Unicode white space (plain trim only removes spaces)."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -53,7 +55,7 @@ def fail_when(condition: Column, message: str | Column) -> Column:
 def parse_number(raw: str | Column) -> Column:
     """The value as a double when it is a trimmed finite decimal or exponent number, else NULL."""
     trimmed = strip_ws(raw)
-    value = F.when(trimmed.rlike(_NUMBER), trimmed.cast("double"))
+    value = F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
@@ -130,4 +132,4 @@ def choice_rule(value: str | Column, allowed: Sequence[str], label: str, colon:
 def whole_id(raw: str | Column) -> Column:
     """A trimmed numeric id as BIGINT when it is a whole number ('4.0' names 4), else NULL."""
     value = parse_number(raw)
-    return F.when(value == F.floor(value), value.cast("long"))
+    return F.when((value == F.floor(value)) & (F.abs(value) < 9.0e18), value.try_cast("long"))

@@ -69,3 +69,10 @@ def test_rule_labels_on_thresholds(spark, t, v, volt, h, hist, score, condition)
     row = df.select(rule_score(F.col("t"), F.col("v"), F.col("volt"), F.col("h"), F.col("hist")).alias("s")) \
         .select("s", condition_for_score(F.col("s")).alias("c")).first()
     assert (row["s"], row["c"]) == (score, condition)
+
+
+@pytest.mark.parametrize("raw,expected", [("4.0", 4), (" 4 ", 4), ("1e0", 1), ("4.5", None), ("abc", None),
+                                          ("99999999999999999999", None), ("", None), (None, None)])
+def test_whole_ids(spark, raw, expected):
+    from fleetcare.functions.rules import whole_id
+    assert _eval(spark, whole_id, raw) == expected
