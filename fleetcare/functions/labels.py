@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.functions.rules import col_of
 from fleetcare.schema import (CONDITION_OUTCOMES, DUE_SOON_DAYS, HEALTH_BY_STATUS, ROLE_LABELS,
-                              UNKNOWN_CONDITION_OUTCOME)
+                              TYPE_LABELS, UNKNOWN_CONDITION_OUTCOME)
 from fleetcare.session import Clock
 
 
@@ -61,6 +61,24 @@ def role_label(role: str | Column) -> Column:
     return lookup(role, ROLE_LABELS, col_of(role))
 
 
+def type_label(equipment_type: str | Column) -> Column:
+    """Display name of an equipment type; other types show as stored."""
+    return lookup(equipment_type, TYPE_LABELS, col_of(equipment_type))
+
+
+def hours_label(hours: str | Column) -> Column:
+    """Hours with thousands separators and at most one decimal; NULL reads as 0 (12,345.6)."""
+    return F.call_function("format_number", F.round(F.coalesce(col_of(hours), F.lit(0.0)), 1),
+                           F.lit("#,##0.#"))
+
+
+def day_and_month(day: str | Column) -> tuple[Column, Column]:
+    """Two-digit day and upper-case month of a date ('05', 'SEP'); a dash and '' for NULL."""
+    d = col_of(day)
+    return (F.coalesce(F.date_format(d, "dd"), F.lit("—")),
+            F.coalesce(F.upper(F.date_format(d, "MMM")), F.lit("")))
+
+
 def display_status(status: str | Column, scheduled_date: str | Column, clock: Clock,
                    due_soon_days: int = DUE_SOON_DAYS) -> Column:
     """Completed, Overdue, Due Soon or Scheduled; the first rule that holds wins.
@@ -99,10 +117,10 @@ def initials(name: str | Column) -> Column:
 
 
 def date_label(ts: str | Column) -> Column:
-    """'05 Sep 2024'."""
-    return F.date_format(col_of(ts), "dd MMM yyyy")
+    """'05 Sep 2024'; a dash for NULL."""
+    return F.coalesce(F.date_format(col_of(ts), "dd MMM yyyy"), F.lit("—"))
 
 
 def time_label(ts: str | Column) -> Column:
-    """'12:07 AM'."""
-    return F.date_format(col_of(ts), "hh:mm a")
+    """'12:07 AM'; empty for NULL."""
+    return F.coalesce(F.date_format(col_of(ts), "hh:mm a"), F.lit(""))

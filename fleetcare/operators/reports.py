@@ -11,10 +11,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.functions.labels import (action_for, date_label, display_status, initials,
-                                        percent_half_even, percent_half_up, recommendation_for,
-                                        record_code, risk_for, risk_label_for, status_for,
-                                        time_label)
+from fleetcare.functions.labels import (action_for, date_label, day_and_month, display_status,
+                                        hours_label, initials, percent_half_even, percent_half_up,
+                                        recommendation_for, record_code, risk_for, risk_label_for,
+                                        role_label, status_for, time_label, type_label)
 from fleetcare.operators.views import latest_predictions, recent_maintenance
 from fleetcare.schema import CONDITION_OUTCOMES, CONDITIONS, DUE_SOON_DAYS
 from fleetcare.session import Clock, as_clock
@@ -284,11 +284,38 @@ def condition_outcomes(predictions: DataFrame) -> DataFrame:
 
 def display_columns(predictions: DataFrame) -> DataFrame:
     """Export-ready code, confidence percent, date and time labels and creator initials."""
-    return predictions.select(
-        "id", record_code("PR", "id").alias("code"),
-        percent_half_up("confidence").cast("int").alias("confidence_pct"),
-        date_label("created_at").alias("date_label"), time_label("created_at").alias("time_label"),
-        initials("created_by").alias("initials"))
+    return with_display_columns(predictions, "predictions").select(
+        "id", "code", "confidence_pct", "date_label", "time_label", "initials")
+
+
+def with_display_columns(df: DataFrame, kind: str) -> DataFrame:
+    """Add export-ready labels to a table of one kind of record.
+
+    equipment: code, type_label, hours_label, installed_label; predictions: code,
+    confidence_pct, date_label, time_label, initials; maintenance: code, scheduled_label,
+    scheduled_day, scheduled_month; alerts: code, date_label, time_label; users: code,
+    role_label, initials.
+    """
+    if kind == "equipment":
+        return df.withColumns({"code": record_code("EQ", "id"), "type_label": type_label("equipment_type"),
+                               "hours_label": hours_label("operating_hours"),
+                               "installed_label": date_label("installed_date")})
+    if kind == "predictions":
+        return df.withColumns({"code": record_code("PR", "id"),
+                               "confidence_pct": percent_half_up("confidence").cast("int"),
+                               "date_label": date_label("created_at"), "time_label": time_label("created_at"),
+                               "initials": initials("created_by")})
+    if kind == "maintenance":
+        day, month = day_and_month("scheduled_date")
+        return df.withColumns({"code": record_code("MT", "id"), "scheduled_label": date_label("scheduled_date"),
+                               "scheduled_day": day, "scheduled_month": month})
+    if kind == "alerts":
+        return df.withColumns({"code": record_code("AL", "id"), "date_label": date_label("created_at"),
+                               "time_label": time_label("created_at")})
+    if kind == "users":
+        return df.withColumns({"code": record_code("USR", "id"), "role_label": role_label("role"),
+                               "initials": initials("full_name")})
+    raise ValueError(f"unknown kind {kind!r}")
 
 
 def alert_message(condition: Column, confidence: Column) -> Column:

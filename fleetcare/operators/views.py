@@ -25,6 +25,13 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return best.select("equipment_id", "_p.*")
 
 
+def with_health_labels(df: DataFrame) -> DataFrame:
+    """Add `health` (from the stored status; unknown statuses read as Healthy) and
+    `condition` (the last assessed condition, or 'Not assessed')."""
+    return (df.withColumn("health", health_label("status"))
+            .withColumn("condition", F.coalesce("last_condition", F.lit("Not assessed"))))
+
+
 def equipment_overview(equipment: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every asset with its latest prediction (NULLs if never scored) and health and condition labels."""
     latest = latest_predictions(
@@ -37,9 +44,7 @@ def equipment_overview(equipment: DataFrame, predictions: DataFrame) -> DataFram
         F.col("confidence").alias("last_confidence"),
         F.col("created_at").alias("last_prediction_at"),
     )
-    return (equipment.join(latest, "id", "left")
-            .withColumn("health", health_label("status"))
-            .withColumn("condition", F.coalesce("last_condition", F.lit("Not assessed"))))
+    return with_health_labels(equipment.join(latest, "id", "left"))
 
 
 def equipment_health_labels(equipment: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -132,6 +132,22 @@ ROLE_LABELS = {
     "technical_staff": "Technical Staff",
 }
 
+# Display names of equipment types; other types show as stored.
+TYPE_LABELS = {
+    "lathe": "Lathe machine",
+    "drilling": "Drilling machine",
+    "ac": "Air conditioner (AC)",
+    "water-pump": "Water pump",
+}
+
+# Column defaults a new row takes when a value is not supplied (created_at defaults to the clock).
+DEFAULTS = {
+    "users": {"role": "maintenance_staff", "status": "active"},
+    "equipment": {"status": "operational", "operating_hours": 0.0},
+    "maintenance_logs": {"status": "scheduled"},
+    "alerts": {"status": "open"},
+}
+
 # Model encodings: codes are positions in these alphabetical lists.
 TYPE_CODES = ["ac", "drilling", "lathe", "water-pump"]
 HISTORY_CODES = ["moderate", "overdue", "recent"]
