@@ -10,7 +10,7 @@ from fleetcare.operators import views as V
 from fleetcare.sources import exports as X
 from fleetcare.sources import legacy as L
 from fleetcare.sources.storage import run_folder, write_and_reload, write_parquet
-from fleetcare.sources.tables import load_table, load_tables, table_path
+from fleetcare.sources.tables import load_tables, table_path
 
 
 def upgrade_legacy_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
