@@ -148,7 +148,8 @@ def recent_predictions(predictions: DataFrame, equipment: DataFrame, equipment_i
     n = clamp_limit(limit)
     rows = predictions
     if equipment_id not in (None, ""):
-        rows = rows.where(F.col("equipment_id") == F.lit(equipment_id).cast("long"))
+        # A value that is not a whole number names no asset.
+        rows = rows.where(F.col("equipment_id") == F.lit(str(equipment_id)).try_cast("long"))
     assets = equipment.select(F.col("id").alias("equipment_id"),
                               F.col("name").alias("equipment_name"),
                               F.col("location").alias("equipment_location"), "equipment_type")

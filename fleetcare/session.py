@@ -11,8 +11,12 @@ from fleetcare.schema import DEFAULT_AS_OF
 
 # Settings the jobs rely on.  Adaptive execution re-plans joins and splits skewed
 # partitions at run time; UTC keeps date arithmetic identical on every executor;
-# micro-second timestamps let Parquet readers skip row groups by time.
+# micro-second timestamps let Parquet readers skip row groups by time; the RocksDB state
+# store keeps streaming state (one row per asset, per delivered seq) on local disk
+# instead of the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -100,3 +100,11 @@ def test_report_range_error(spark, data_dir):
     with pytest.raises(R.DateRangeError, match="The From date cannot be later than the To date"):
         R.report_overview(spark, t["equipment"], t["maintenance_logs"], t["predictions"],
                           date_from="2024-03-02", date_to="2024-03-01")
+
+
+def test_recent_predictions_for_one_asset(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.01")
+    one = PV.recent_predictions(spark, source, equipment_id="1", limit=7).collect()
+    assert len(one) == 7 and all(r["equipment_id"] == 1 for r in one)
+    assert [r["id"] for r in one] == sorted((r["id"] for r in one), reverse=True)
+    assert PV.recent_predictions(spark, source, equipment_id="abc").count() == 0
