@@ -330,3 +330,33 @@ def raise_alerts(predictions: DataFrame) -> DataFrame:
         alert_message(F.col("predicted_condition"), F.col("confidence")).alias("message"),
         F.col("risk_level").alias("severity"), F.lit("open").alias("status"), "created_at",
         F.lit(None).cast("timestamp").alias("resolved_at"))
+
+
+def condition_runs(predictions: DataFrame) -> DataFrame:
+    """Runs of consecutive predictions (by id) with the same condition, per asset.
+
+    One row per run: equipment_id, run (1, 2, ... per asset), predicted_condition, the
+    first and last prediction ids and times, and how many predictions it spans.  The
+    previous condition and the run number come from the block scan of `sequencing`, so
+    an asset with a large share of all predictions is still spread over many tasks.
+    """
+    from fleetcare.operators.sequencing import running
+
+    p = predictions.select("id", "equipment_id", "predicted_condition", "created_at")
+    # Each prediction appears twice: first as a lookup of the condition before it, then as
+    # the event that sets the condition.
+    lookups = p.select("equipment_id", (F.col("id") * 2).alias("_ord"), F.col("id").alias("_query"),
+                       F.lit(None).cast("string").alias("_set"))
+    events = p.select("equipment_id", (F.col("id") * 2 + 1).alias("_ord"), F.lit(None).cast("long").alias("_query"),
+                      F.col("predicted_condition").alias("_set"))
+    before = running(lookups.unionByName(events), ["equipment_id"], "_ord", [("_previous", "last", "_set")])
+    before = before.where(F.col("_query").isNotNull()).select(F.col("_query").alias("id"), "_previous")
+    starts = p.join(before, "id").withColumn(
+        "_start", F.when(F.col("_previous").isNull() | (F.col("_previous") != F.col("predicted_condition")), 1)
+        .otherwise(0))
+    numbered = running(starts, ["equipment_id"], "id", [("run", "sum", "_start")])
+    return numbered.groupBy("equipment_id", "run").agg(
+        F.first("predicted_condition").alias("predicted_condition"),
+        F.min("id").alias("first_prediction_id"), F.max("id").alias("last_prediction_id"),
+        F.min_by("created_at", "id").alias("started_at"), F.max_by("created_at", "id").alias("ended_at"),
+        F.count(F.lit(1)).alias("predictions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetcare.operators import reports as R
 from fleetcare.sources.tables import load_table, load_tables
@@ -90,3 +91,10 @@ def display_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def raise_alerts(spark: SparkSession, source: str) -> DataFrame:
     return R.raise_alerts(load_table(spark, source, "predictions"))
+
+
+def condition_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Stretches of consecutive same-condition predictions per asset."""
+    return R.condition_runs(load_table(spark, source, "predictions")).select(
+        "equipment_id", F.col("run").cast("long").alias("run"), "predicted_condition", "first_prediction_id",
+        "last_prediction_id", "started_at", "ended_at", "predictions")
