@@ -1,4 +1,5 @@
-"""A hand-sized fleet whose expected report values are worked out by hand (clock 2024-03-15 12:00 UTC)."""
+"""A hand-sized fleet, made up for the tests, whose expected report values are worked out by
+hand (clock 2024-03-15 12:00 UTC)."""
 
 from __future__ import annotations
 

@@ -92,6 +92,7 @@ def test_alert_messages_round_half_to_even_but_display_rounds_up(spark):
 
 
 def test_deleting_an_asset_removes_everything_naming_it(spark):
+    # A made-up administrator account for the test.
     users = spark.createDataFrame([(1, "admin", "Admin", None, "admin", "active", None)],
                                   "id long, staff_id string, full_name string, email string, role string, "
                                   "status string, created_at timestamp")

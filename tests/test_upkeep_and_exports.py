@@ -20,6 +20,7 @@ from tests.compare import as_multiset
 
 
 def test_upgrade_adds_missing_columns_once(spark):
+    # Made-up staff rows in the older table layout.
     legacy = spark.createDataFrame([(1, "s1", "Ana", "staff"), (2, "s2", "Bo", "Staff")],
                                    "id long, staff_id string, full_name string, role string")
     once = L.remap_legacy_roles(L.upgrade_schema(legacy, "users"))
