@@ -8,11 +8,28 @@ By default that folder sits in the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make reliable checkpoints possible: use `spark.checkpoint.dir` when the context has
+    no folder yet.  Only a local session without one gets a private temporary folder; a
+    cluster must name a shared folder, since executors cannot reach a machine-local one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        context.setCheckpointDir(configured)
+    elif context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcare-checkpoints-"))
+    else:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder every executor can reach")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or the context's checkpoint folder)."""
     root = spark.conf.get("spark.checkpoint.dir", None)

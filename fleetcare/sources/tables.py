@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcare.schema import TABLES
 from fleetcare.session import use_utc
+from fleetcare.sources.storage import ensure_checkpoint_dir
 
 
 def table_path(source: str, name: str) -> str:
@@ -22,6 +23,7 @@ def table_path(source: str, name: str) -> str:
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table from `source` with its declared schema."""
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     schema = TABLES[name]
     return spark.read.schema(schema).parquet(table_path(source, name))
 
