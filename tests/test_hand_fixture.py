@@ -106,3 +106,12 @@ def test_deleting_an_asset_removes_everything_naming_it(spark):
     assert sorted(r["id"] for r in applied.tables["predictions"].collect()) == [2, 5, 6]
     assert sorted(r["id"] for r in applied.tables["maintenance_logs"].collect()) == [3, 4, 5, 6]
     assert sorted(r["id"] for r in applied.tables["alerts"].collect()) == [5]
+
+
+def test_undated_jobs_are_scheduled_but_any_bound_drops_them(spark):
+    logs = fx.maintenance_logs(spark)
+    unbounded = R.maintenance_status_counts(logs, fx.AS_OF).first()
+    bounded = R.maintenance_status_counts(logs, fx.AS_OF, date_from="2000-01-01").first()
+    assert unbounded["scheduled"] == 2 and bounded["scheduled"] == 1
+    assert (unbounded["due_soon"], unbounded["overdue"], unbounded["completed"]) == (2, 1, 1)
+    assert unbounded["scheduled"] + unbounded["due_soon"] + unbounded["overdue"] + unbounded["completed"] == 6
