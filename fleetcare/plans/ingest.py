@@ -3,47 +3,17 @@ raise alerts.  One job per batch; the streaming version runs the same steps per
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcare.operators import changes as C
-from fleetcare.operators import model as M
-from fleetcare.operators import reports as R
 from fleetcare.operators import validation as VAL
+from fleetcare.operators.ingestion import (RESULT_COLUMNS, new_alerts, new_predictions, new_readings,
+                                           score_accepted)
 from fleetcare.plans.model import trained_model
 from fleetcare.sources.storage import run_folder, write_and_reload, write_parquet
 from fleetcare.sources.tables import load_tables
 
-RESULT_COLUMNS = ["seq", "prediction_id", "equipment_id", "equipment_name", "predicted_condition", "risk_level",
-                  "recommendation", "confidence", "class_probabilities", "alert_created"]
-
-
-def score_accepted(model: PipelineModel, accepted: DataFrame, prediction_base: Column) -> DataFrame:
-    """Score accepted readings; prediction ids are base + seq, so a replay gives the same ids."""
-    scored = M.score_readings(model, accepted)
-    return (scored.withColumn("prediction_id", prediction_base + F.col("seq"))
-            .withColumn("alert_created", F.col("risk_level").isin("high", "critical")))
-
-
-def new_predictions(scored: DataFrame) -> DataFrame:
-    return scored.select(
-        F.col("prediction_id").alias("id"), "equipment_id", "temperature", "vibration", "voltage",
-        "operating_hours", "maintenance_history", "predicted_condition", "risk_level", "confidence",
-        F.col("submitted_by").alias("created_by"), F.col("recorded_at").alias("created_at"))
-
-
-def new_readings(scored: DataFrame) -> DataFrame:
-    return scored.select(F.col("prediction_id").alias("id"), "equipment_id", "temperature", "vibration",
-                         "voltage", "operating_hours", "recorded_at")
-
-
-def new_alerts(scored: DataFrame, alert_base: Column) -> DataFrame:
-    raised = R.raise_alerts(new_predictions(scored))
-    return raised.select((alert_base + F.col("prediction_id")).alias("id"), "equipment_id", "message", "severity",
-                         "status", "created_at", "resolved_at")
-
-
 def ingest_readings(spark: SparkSession, source: str, as_of=None, model_path: str | None = None,
                     output: str | None = None) -> DataFrame:
     """Validate a raw reading batch, score it and fan the results out to every table."""
