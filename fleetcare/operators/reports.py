@@ -359,3 +359,17 @@ def condition_runs(predictions: DataFrame) -> DataFrame:
         F.min("id").alias("first_prediction_id"), F.max("id").alias("last_prediction_id"),
         F.min_by("created_at", "id").alias("started_at"), F.max_by("created_at", "id").alias("ended_at"),
         F.count(F.lit(1)).alias("predictions"))
+
+
+def sensor_daily_summary(readings: DataFrame, time_column: str = "created_at") -> DataFrame:
+    """Per asset and UTC day: how many readings, and the minimum, mean and maximum of
+    temperature, vibration and voltage, with the operating hours of the day's last reading.
+
+    Works on any table of readings (stored predictions carry the readings they scored).
+    One grouped aggregate, combined map-side, so a busy asset costs no single task.
+    """
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for c in ("temperature", "vibration", "voltage"):
+        aggs += [F.min(c).alias(f"{c}_min"), F.avg(c).alias(f"{c}_mean"), F.max(c).alias(f"{c}_max")]
+    aggs.append(F.max_by("operating_hours", F.struct(time_column, "id")).alias("operating_hours_last"))
+    return readings.groupBy("equipment_id", F.to_date(time_column).alias("date")).agg(*aggs)

@@ -98,3 +98,8 @@ def condition_runs(spark: SparkSession, source: str) -> DataFrame:
     return R.condition_runs(load_table(spark, source, "predictions")).select(
         "equipment_id", F.col("run").cast("long").alias("run"), "predicted_condition", "first_prediction_id",
         "last_prediction_id", "started_at", "ended_at", "predictions")
+
+
+def sensor_daily_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Daily sensor figures per asset, from the readings stored with each prediction."""
+    return R.sensor_daily_summary(load_table(spark, source, "predictions"))
