@@ -38,6 +38,10 @@ def top_rows(df: DataFrame, order: list[Column], limit: int, name: str = "positi
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+# Largest candidate set the short-list cut broadcasts before falling back to a plain join.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
 def top_rows_with_parent(rows: DataFrame, parents: DataFrame, key: str, order: list[Column], limit: int,
                          name: str = "position", first_fetch: int | None = None) -> DataFrame:
     """The first `limit` rows in `order` among those whose `key` names a row of `parents`,
@@ -50,10 +54,12 @@ def top_rows_with_parent(rows: DataFrame, parents: DataFrame, key: str, order: l
     exact; the loop ends at the latest when the fetch covers the whole table.
     """
     fetch = max(first_fetch or 2 * limit, limit)
-    while True:
+    while fetch <= MAX_BROADCAST_ROWS:
         candidates = rows.orderBy(*order).limit(fetch).checkpoint(eager=True)
-        # At most `fetch` rows: a bounded side, safe to broadcast.
+        # At most `fetch` rows (never above MAX_BROADCAST_ROWS): safe to broadcast.
         joined = parents.join(F.broadcast(candidates), key).checkpoint(eager=True)
         if joined.count() >= limit or candidates.count() < fetch:
             return top_rows(joined, order, limit, name)
         fetch *= 4
+    # Most of the first rows name nothing: join everything and let Spark plan it.
+    return top_rows(rows.join(parents, key), order, limit, name)
