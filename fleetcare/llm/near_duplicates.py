@@ -27,6 +27,10 @@ from fleetcare.llm.components import connected_components
 from fleetcare.llm.runtime import prepare
 
 UNIVERSE_BITS = 22
+# Band groups up to this size compare classes as joined pairs, larger ones in cells of
+# CELL_ROWS by CELL_COLUMNS classes.  Both ways compare the same pairs.
+PAIRED_MEMBERS = 24
+CELL_ROWS, CELL_COLUMNS = 128, 512
 _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -116,6 +120,84 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _cells(many: DataFrame) -> DataFrame:
+    """Deal each large band group out to cells of bounded size.
+
+    A cell holds one block of the classes outside the group's largest component and one
+    block of all its classes, so that each such pair meets in exactly one cell.
+    """
+    rows, columns = (F.ceil(F.col(name) / size) for name, size in (("others", CELL_ROWS), ("n", CELL_COLUMNS)))
+    row, column = F.pmod(F.xxhash64("class"), rows), F.pmod(F.xxhash64("class"), columns)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    kept = ["band", "class", "size", "component", "main", "bands"]
+    return (many.where("component <> main")
+            .select(*kept, F.lit(True).alias("outside"), row.alias("row"), every(columns).alias("column"))
+            .union(many.select(*kept, F.lit(False), column, every(rows))
+                   .toDF(*kept, "outside", "column", "row")
+                   .select(*kept, "outside", "row", "column")))
+
+
+def _partners(percent: int):
+    """In a cell, list for each outside class the others whose first common band this is."""
+    def match(cell: pa.Table) -> pa.Table:
+        band, row, column = (cell.column(name)[0].as_py() for name in ("band", "row", "column"))
+        flag = np.array(cell.column("outside"))
+        of = lambda name: np.array(cell.column(name))
+        ids, sizes, component = of("class"), of("size"), of("component")
+        main = component == of("main")
+        bands = np.stack(cell.column("bands").to_pylist()).astype(np.int64)
+        place = int(np.flatnonzero(bands[0] == band)[0])
+        inside, met, names, lists = np.flatnonzero(~flag), set(), [], []
+        for x in np.flatnonzero(flag).tolist():
+            small, large = np.minimum(sizes[x], sizes[inside]), np.maximum(sizes[x], sizes[inside])
+            near = inside[(small * 100 >= large * percent) & (component[inside] != component[x])
+                          & (main[inside] | (ids[inside] < ids[x]))]
+            near = near[~(bands[near, :place] == bands[x, :place]).any(axis=1)]
+            if len(near):
+                names.append(ids[x])
+                lists.append(ids[near])
+                met.update(ids[near].tolist())
+        for other in sorted(met):
+            names.append(other)
+            lists.append(np.zeros(0, np.int64))
+        fixed = lambda value: pa.array([value] * len(names), pa.int64())
+        return pa.table([fixed(band), fixed(row), fixed(column), pa.array(names, pa.int64()),
+                         words.ragged(lists, pa.int64())],
+                        names=["band", "row", "column", "class", "partners"])
+    return match
+
+
+def _compare(percent: int):
+    """Confirm the listed pairs of a cell on their whole sets."""
+    def confirm(cell: pa.Table) -> pa.Table:
+        ids, partners = cell.column("class").to_pylist(), cell.column("partners").to_pylist()
+        sets = dict(zip(ids, (np.asarray(own.values) for own in cell.column("shingles"))))
+        order = {name: at for at, name in enumerate(sets)}
+        flat = np.concatenate(list(sets.values()))
+        bounds = np.cumsum([0, *(len(own) for own in sets.values())])
+        sizes, left, right = np.diff(bounds), [], []
+        for name, others in zip(ids, partners):
+            if others:
+                own = sets[name]
+                spots = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                common = np.add.reduceat((own[spots] == flat).astype(np.int64), bounds[:-1])
+                at = np.array([order[other] for other in others])
+                linked = common[at] * 100 >= (len(own) + sizes[at] - common[at]) * percent
+                right += np.array(others)[linked].tolist()
+                left += [name] * int(linked.sum())
+        return pa.table([pa.array(np.minimum(left, right), pa.int64()),
+                         pa.array(np.maximum(left, right), pa.int64())], names=["a", "b"])
+    return confirm
+
+
+def _confirmed_in_cells(many: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the classes outside a large group's largest component, without a row for each pair."""
+    cell = ["band", "row", "column"]
+    listed = _cells(many).groupBy(*cell).applyInArrow(
+        _partners(percent), "band long, row long, column long, class long, partners array<long>")
+    return listed.join(sets, "class").groupBy(*cell).applyInArrow(_compare(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 28,
                     rows: int = 5) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least `percent` hundredths.
@@ -156,17 +238,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         "band", "class", "size", F.coalesce("component", "class").alias("component"))
     largest = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
                .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                    F.count("*").alias("parts"))
-               .where("parts > 1"))
-    mixed = placed.join(largest.select("band", "main"), "band").checkpoint()
-    outside = mixed.where("component <> main").select(
+                                    F.count("*").alias("parts"), F.sum("n").alias("n"),
+                                    F.max("n").alias("most"))
+               .where("parts > 1").withColumn("others", F.expr("n - most")).drop("parts", "most"))
+    mixed = placed.join(largest, "band").checkpoint()
+    few = mixed.where(F.col("n") <= PAIRED_MEMBERS)
+    outside = few.where("component <> main").select(
         "band", F.col("class").alias("b"), F.col("size").alias("other"), F.col("component").alias("apart"))
-    rest = (mixed.join(outside, "band")
+    rest = (few.join(outside, "band")
             .where((F.col("component") != F.col("apart")) & alike
                    & ((F.col("component") == F.col("main")) | (F.col("class") < F.col("b"))))
             .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    late = _confirmed(rest, sets, percent).checkpoint()
+    many = mixed.where(F.col("n") > PAIRED_MEMBERS).join(classes.select("class", "bands"), "class")
+    late = _confirmed(rest, sets, percent).union(_confirmed_in_cells(many, sets, percent)).distinct().checkpoint()
     bridges = (late.join(found.toDF("a", "left"), "a", "left").join(found.toDF("b", "right"), "b", "left")
                .select(F.coalesce("left", "a").alias("left"), F.coalesce("right", "b").alias("right")))
     merged = connected_components(bridges, "left", "right").toDF("component", "joined")

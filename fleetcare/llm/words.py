@@ -152,3 +152,9 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20):
     for low, high in zip(edges[:-1], edges[1:]):
         if high > low:
             yield batch.slice(low, high - low)
+
+
+def in_slices(texts: pa.Array, work, most_bytes: int = 8 << 20) -> list:
+    """Apply `work` to runs of rows of a text column, of about `most_bytes` each."""
+    batch = pa.RecordBatch.from_arrays([texts.cast(pa.large_string()).fill_null("")], names=["text"])
+    return [work(part.column("text")) for part in slices(batch, "text", most_bytes)]
