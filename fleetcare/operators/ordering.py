@@ -38,28 +38,13 @@ def top_rows(df: DataFrame, order: list[Column], limit: int, name: str = "positi
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-# Largest candidate set the short-list cut broadcasts before falling back to a plain join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def top_rows_with_parent(rows: DataFrame, parents: DataFrame, key: str, order: list[Column], limit: int,
-                         name: str = "position", first_fetch: int | None = None) -> DataFrame:
+                         name: str = "position") -> DataFrame:
     """The first `limit` rows in `order` among those whose `key` names a row of `parents`,
     joined to the parent's columns, with 1-based INT positions.
 
-    Joining every row to its parent before the top-k would shuffle the whole fact table
-    for a short list.  Instead the first `fetch` rows are taken (a per-partition top-k),
-    only they are joined, and while fewer than `limit` survive the fetch grows fourfold.
-    A surviving row outside the fetched ones sorts after all of them, so the result is
-    exact; the loop ends at the latest when the fetch covers the whole table.
+    rows has a unique `id`.  Only ids, keys and sort columns of the whole table are read to
+    pick the rows; the other columns are fetched for the picked ones.
     """
-    fetch = max(first_fetch or 2 * limit, limit)
-    while fetch <= MAX_BROADCAST_ROWS:
-        candidates = rows.orderBy(*order).limit(fetch).checkpoint(eager=True)
-        # At most `fetch` rows (never above MAX_BROADCAST_ROWS): safe to broadcast.
-        joined = parents.join(F.broadcast(candidates), key).checkpoint(eager=True)
-        if joined.count() >= limit or candidates.count() < fetch:
-            return top_rows(joined, order, limit, name)
-        fetch *= 4
-    # Most of the first rows name nothing: join everything and let Spark plan it.
-    return top_rows(rows.join(parents, key), order, limit, name)
+    picked = rows.join(parents.select(key), key, "left_semi").orderBy(*order).limit(limit).select("id")
+    return top_rows(rows.join(picked, "id", "left_semi").join(parents, key), order, limit, name)

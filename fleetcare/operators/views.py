@@ -235,9 +235,6 @@ def activity_feed(predictions: DataFrame, logs: DataFrame, users: DataFrame, equ
     return feed.select("position", *FEED_COLUMNS)
 
 
-_KIND = {"prediction": ("PR", "Prediction"), "maintenance": ("MT", "Maintenance"), "user": ("USR", "User")}
-
-
 def search_activity(feed: DataFrame, text: str | None = None, activity: str | None = None,
                     result: str | None = None) -> DataFrame:
     """Search the feed after its cut by record code, kind label, asset, actor and result."""

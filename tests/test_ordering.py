@@ -15,24 +15,13 @@ def test_number_rows_is_a_dense_total_order(spark):
     assert sorted(got.select("id", "position").collect()) == sorted(want.select("id", "position").collect())
 
 
-def test_top_rows_with_parent_grows_past_orphans(spark):
-    # The 90 newest rows name parents that do not exist, so the first fetch finds too few.
+def test_top_rows_with_parent_skips_orphans(spark):
+    # The 90 newest rows name parents that do not exist, so the list starts far down.
     rows = spark.range(0, 100, numPartitions=4).select(
         F.col("id"), F.when(F.col("id") >= 10, F.col("id") + 1000).otherwise(F.col("id") % 3).alias("pid"))
     parents = spark.range(0, 3).select(F.col("id").alias("pid"), (F.col("id") * 10).alias("label"))
     order = [F.col("id").desc()]
-    got = top_rows_with_parent(rows, parents, "pid", order, 5, first_fetch=10)
+    got = top_rows_with_parent(rows, parents, "pid", order, 5)
     assert [r["id"] for r in got.orderBy("position").collect()] == [9, 8, 7, 6, 5]
-    few = top_rows_with_parent(rows.where("id >= 8"), parents, "pid", order, 5, first_fetch=5)
+    few = top_rows_with_parent(rows.where("id >= 8"), parents, "pid", order, 5)
     assert [r["id"] for r in few.orderBy("position").collect()] == [9, 8]
-
-
-def test_top_rows_with_parent_falls_back_past_the_broadcast_bound(spark, monkeypatch):
-    from fleetcare.operators import ordering
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 20)
-    # Made-up rows: only the oldest ten name an existing parent.
-    rows = spark.range(0, 100, numPartitions=4).select(
-        F.col("id"), F.when(F.col("id") >= 10, F.col("id") + 1000).otherwise(F.col("id") % 3).alias("pid"))
-    parents = spark.range(0, 3).select(F.col("id").alias("pid"))
-    got = top_rows_with_parent(rows, parents, "pid", [F.col("id").desc()], 5, first_fetch=10)
-    assert [r["id"] for r in got.orderBy("position").collect()] == [9, 8, 7, 6, 5]
