@@ -152,7 +152,6 @@ DEFAULTS = {
 TYPE_CODES = ["ac", "drilling", "lathe", "water-pump"]
 HISTORY_CODES = ["moderate", "overdue", "recent"]
 LABEL_CODES = ["Critical", "Healthy", "Needs Maintenance", "Needs Monitoring"]
-FEATURE_ORDER = ["type_code", "temperature", "vibration", "voltage", "operating_hours", "history_code"]
 
 # Days ahead within which a scheduled job counts as due soon.
 DUE_SOON_DAYS = 7

@@ -1,4 +1,4 @@
-"""The synthetic training table, display columns for every kind, and row appends."""
+"""Display columns for every kind, and row appends."""
 
 from __future__ import annotations
 
@@ -8,38 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcare.operators import changes as C
-from fleetcare.operators import model as M
 from fleetcare.operators import reports as R
 from fleetcare.operators import validation as VAL
 from fleetcare.functions.rules import number_rule, text_rule
 from fleetcare.sources.tables import load_tables
 
 
-def test_training_table_is_reproducible_and_in_range(spark):
-    a = M.training_table(spark, 20000, seed=42, num_partitions=3)
-    b = M.training_table(spark, 20000, seed=42, num_partitions=11)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    c = M.training_table(spark, 2000, seed=7)
-    assert a.limit(2000).collect() != c.collect()
-    stats = a.agg(F.min("temperature"), F.max("temperature"), F.min("vibration"), F.max("vibration"),
-                  F.min("operating_hours"), F.max("operating_hours"), F.avg("voltage")).first()
-    assert 15 <= stats[0] and stats[1] <= 150 and 0 <= stats[2] and stats[3] <= 15
-    assert 0 <= stats[4] and stats[5] <= 20000 and abs(stats[6] - 220) < 1
-    shares = {r["condition"]: r["count"] / 20000 for r in a.groupBy("condition").count().collect()}
-    assert set(shares) == {"Healthy", "Needs Monitoring", "Needs Maintenance", "Critical"}
-    assert all(s > 0.05 for s in shares.values())
-    types = {r["equipment_type"] for r in a.select("equipment_type").distinct().collect()}
-    assert types == {"lathe", "drilling", "ac", "water-pump"}
-
-
-def test_model_trained_on_synthetic_table_is_accurate(spark):
-    table = M.training_table(spark, 8000)
-    split = M.stratified_split(table).checkpoint()
-    model = M.train_condition_model(split.where(~F.col("is_test")))
-    report = M.classification_report(M.score_readings(model, split.where("is_test")))
-    assert report.first()["accuracy"] >= 0.90
-
-
 def test_display_columns_for_every_kind(spark, data_dir):
     t = load_tables(spark, os.path.join(data_dir, "sf0.001"), "equipment", "maintenance_logs", "alerts", "users")
     eq = R.with_display_columns(t["equipment"], "equipment").where("id = 1").first()
