@@ -46,13 +46,10 @@ def prediction_summary(spark: SparkSession, source: str, date_from=None, date_to
 
 def predictions_in_date_range(spark: SparkSession, source: str, date_from=None,
                               date_to=None) -> DataFrame:
-    """Predictions made between two optional dates, inclusive; a reversed range gives no rows."""
+    """Predictions made between two optional dates, inclusive; a reversed range is an error."""
     p = load_table(spark, source, "predictions").select(
         "id", "equipment_id", "predicted_condition", "risk_level", "confidence", "created_at")
-    try:
-        return R.filter_date_range(p, "created_at", date_from, date_to)
-    except R.DateRangeError:
-        return p.limit(0)
+    return R.filter_date_range(p, "created_at", date_from, date_to)
 
 
 def alert_status_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcare.functions.labels import action_for, risk_label_for
 from fleetcare.schema import CONDITIONS
 from fleetcare.session import as_clock
+from fleetcare.sources.storage import ensure_checkpoint_dir
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -72,7 +73,9 @@ def report_rows(report: DataFrame, report_type: str = "all", as_of=None, date_fr
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write the report rows as one CSV file: header, every field quoted, CRLF line ends."""
-    ordered = rows.orderBy("_order").drop("_order")
+    ensure_checkpoint_dir(rows.sparkSession)
+    # Computed once, for the file and for the caller.
+    ordered = rows.orderBy("_order").drop("_order").checkpoint()
     # The report is a few dozen rows; one file keeps its section order.
     (ordered.coalesce(1).write.mode("errorifexists")
      .options(header="true", quoteAll="true", escape='"', lineSep="\r\n", emptyValue="")

@@ -32,13 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or the context's checkpoint folder)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No shared folder to write to: set spark.checkpoint.dir or pass an output folder")
-    return root
+    ensure_checkpoint_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str, output: str | None = None) -> str:

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcare.operators.reports import DateRangeError
 from fleetcare.operators import reports as R
 from fleetcare.operators import views as V
 from fleetcare.plans import reports as PR
@@ -43,7 +44,7 @@ def test_seeding_is_idempotent(spark, data_dir):
     assert again_u.count() == 0
     empty = t["equipment"].limit(0)
     _, first = L.seed_if_absent(users, empty, seeds_u, seeds_e)
-    assert first.count() == 5
+    assert first.count() == len(L.SEED_EQUIPMENT)
     _, second = L.seed_if_absent(users, empty.unionByName(first), seeds_u, seeds_e)
     assert second.count() == 0
 
@@ -85,7 +86,8 @@ def test_filters_with_parameters(spark, data_dir):
     assert got and all(r["category"].lower() == "workshop equipment" for r in got)
     assert [r["position"] for r in got] == list(range(1, len(got) + 1))
     assert all("l" in r["name"].lower() for r in got) and some.count() < all_rows.count()
-    assert PR.predictions_in_date_range(spark, source, "2024-03-02", "2024-03-01").count() == 0
+    with pytest.raises(DateRangeError):
+        PR.predictions_in_date_range(spark, source, "2024-03-02", "2024-03-01")
     one_day = PR.predictions_in_date_range(spark, source, "2024-03-01", "2024-03-01")
     assert one_day.where(F.to_date("created_at") != F.lit("2024-03-01").cast("date")).count() == 0
     assert one_day.count() > 0
