@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.llm import words
 from fleetcare.llm.runtime import prepare
+from fleetcare.sources.storage import run_folder, write_and_reload
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
 
@@ -125,12 +126,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, seed: int = 20)
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text")).repartition("key")
     own = docs.select(F.coalesce("text", F.lit("")).alias("text"),
                       F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).alias("key"))
-    seeds = own.select("key", "text").mapInArrow(
-        _seeds(length, seed), "anchor long, key long, place int").checkpoint()
+    seeds = write_and_reload(own.select("key", "text").mapInArrow(
+        _seeds(length, seed), "anchor long, key long, place int"), run_folder(docs.sparkSession, "passage-seeds"))
     again = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     near = seeds.join(again, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
-    windows = (texts.join(near, "key").select("key", "text", "places").mapInArrow(
-        _extend(length, seed), "window long, key long, place int").checkpoint())
+    # The windows are hashed twice rather than stored: both times, and for the cut below, Spark
+    # reads the one shuffle of the texts.
+    windows = texts.join(near, "key").select("key", "text", "places").mapInArrow(
+        _extend(length, seed), "window long, key long, place int")
     repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     covered = windows.join(repeated, "window").groupBy("key").agg(F.collect_set("place").alias("places"))
     return texts.join(covered, "key", "left").select("doc_id", "text", "places").mapInArrow(_cut(length), RESULT)

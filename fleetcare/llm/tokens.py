@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,12 @@ from fleetcare.llm import words
 # The tokenizer's own split of a text that has no white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _JOINED = 200
+# Pieces whose ids a worker remembers between batches; beyond that it starts afresh.
+MOST_KNOWN = 300_000
+# Bytes of ASCII letters and of U+00C0-U+00FF in UTF-8, less the signs for times and division.
+PLAIN = np.zeros(256, bool)
+PLAIN[65:91] = PLAIN[97:123] = PLAIN[0x80:0xC0] = PLAIN[0xC3] = True
+PLAIN[[0x97, 0xB7]] = False
 
 
 class WordEncoder:
@@ -38,54 +45,79 @@ class WordEncoder:
         self.apart = regex.compile("|".join([r"\s", r"[\x1c-\x1f]", *special]))
         vocabulary = self.whole.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._forget()
         self.ends_word[[at for token, at in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _merged(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of lower-cased pieces, many to a call."""
-        lines = [" ".join(pieces[at:at + _JOINED]) for at in range(0, len(pieces), _JOINED)]
-        ids = np.fromiter((token for line in self.merges.encode_batch_fast(lines, add_special_tokens=False)
-                           for token in line.ids), np.uint32)
-        return np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1) if len(ids) else []
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where in the known pieces' ids each lower-cased piece is; new ones are encoded, many to a call."""
+        fresh = list(dict.fromkeys(piece for piece in pieces if piece not in self.known))
+        if len(self.known) + len(fresh) > MOST_KNOWN:
+            self._forget()
+            fresh = list(dict.fromkeys(pieces))
+        if fresh:
+            lines = [" ".join(fresh[at:at + _JOINED]) for at in range(0, len(fresh), _JOINED)]
+            ids = np.concatenate([np.array(line.ids, np.uint32) for line in
+                                  self.merges.encode_batch_fast(lines, add_special_tokens=False)])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1 + len(self.ids)
+            if len(ends) != len(fresh):
+                raise ValueError("The tokenizer does not end every word with a token of its own")
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+            self.bounds = np.concatenate([self.bounds, ends])
+            self.ids = np.concatenate([self.ids, ids])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
-    def encode_words(self, distinct: list[str]) -> list[np.ndarray]:
-        """Ids of each word, a string without space and 0x09-0x0D."""
-        split = [None] * len(distinct)
-        for at, word in enumerate(distinct):
-            if word.isascii() or max(word) < "Ā":
-                low = word.lower()
-                if low.isalpha():
-                    split[at] = (low,)
-                elif not self.apart.search(word):
-                    split[at] = tuple(PIECES.findall(low))
-        pieces = list({part for parts in split if parts for part in parts})
-        found = dict(zip(pieces, self._merged(pieces), strict=True))
-        out = []
-        for word, parts in zip(distinct, split):
-            if parts is None:
-                out.append(np.array(self.whole.encode(word, add_special_tokens=False).ids, np.uint32))
-            elif len(parts) == 1:
-                out.append(found[parts[0]])
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def encode_words(self, distinct: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words without space and 0x09-0x0D: all ids, and each word's begin and size.
+
+        plain: which words hold letters below U+0100 only.
+        """
+        pieces = [word.lower() for word in compress(distinct, plain.tolist())]
+        single, others, whole = len(pieces), np.flatnonzero(~plain).tolist(), {}
+        counts = []
+        for at in others:
+            word = distinct[at]
+            if (word.isascii() or max(word) < "\u0100") and not self.apart.search(word):
+                parts = PIECES.findall(word.lower())
+                pieces += parts
+                counts.append(len(parts))
             else:
-                out.append(np.concatenate([found[part] for part in parts]))
-        return out
+                whole[at] = np.array(self.whole.encode(word, add_special_tokens=False).ids, np.uint32)
+                counts.append(0)
+        places = self._places(pieces)
+        begins, sizes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+        begins[plain] = self.bounds[places[:single]]
+        sizes[plain] = self.bounds[places[:single] + 1] - begins[plain]
+        flat, end, place = [self.ids], len(self.ids), single
+        for at, count in zip(others, counts):
+            parts = [whole[at]] if at in whole else [
+                self.ids[self.bounds[part]:self.bounds[part + 1]] for part in places[place:place + count].tolist()]
+            place += count
+            begins[at], sizes[at] = end, sum(map(len, parts))
+            flat += parts
+            end += sizes[at]
+        return np.concatenate(flat), begins, sizes
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each followed by the id `end`, and each text's offset in them."""
         found = words.split_words(texts)
+        if not len(found.hashes):
+            return np.full(len(texts), end, np.uint32), np.arange(len(texts) + 1)
         _, first, spot = np.unique(found.hashes, return_index=True, return_inverse=True)
         data = found.data.tobytes()
         distinct = [data[low:high].decode("utf-8", "replace")
                     for low, high in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-        ids = self.encode_words(distinct) if distinct else []
-        sizes = np.array([len(own) for own in ids], np.int64)
-        begins = np.cumsum(sizes) - sizes
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        lengths = sizes[spot] if len(ids) else np.zeros(0, np.int64)
+        odd = np.concatenate([[0], np.cumsum(~PLAIN[found.data], dtype=np.int32)])
+        flat, begins, sizes = self.encode_words(distinct, odd[found.ends[first]] == odd[found.starts[first]])
+        lengths = sizes[spot]
         before = np.concatenate([[0], np.cumsum(lengths)])
         bounds = before[found.bounds] + np.arange(len(found.bounds))
         stream = np.full(bounds[-1], end, np.uint32)
-        within = np.arange(before[-1]) - np.repeat(before[:-1], lengths)
+        source = np.arange(before[-1]) + np.repeat(begins[spot] - before[:-1], lengths)
         target = np.arange(before[-1]) + np.repeat(
             np.arange(len(found.bounds) - 1), np.diff(before[found.bounds]))
-        stream[target] = flat[np.repeat(begins[spot], lengths) + within] if len(ids) else 0
+        stream[target] = flat[source]
         return stream, bounds
