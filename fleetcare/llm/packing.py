@@ -28,7 +28,6 @@ from fleetcare.llm import words
 from fleetcare.llm.runtime import prepare
 
 END_OF_TEXT = 0
-_encoders: dict[str, object] = {}
 
 PLACES = T.StructType([T.StructField(name, T.LongType()) for name in
                        ("length", "from_rank", "to_rank", "first_sequence", "per_sequence", "base")])
@@ -38,11 +37,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
     """(doc_id, piece, start, length, ids_crc32) of every text's pieces of at most `capacity` tokens."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from fleetcare.llm.tokens import WordEncoder
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
+        # Made anew in each task, so that idle Python workers hold no vocabulary.
+        encoder = WordEncoder(tokenizer)
         for whole in batches:
-            for batch in words.slices(whole, "text"):
-                stream, bounds = _encoders[tokenizer].encode(batch.column("text"), END_OF_TEXT)
+            for batch in words.slices(whole, "text", 4 << 20):
+                stream, bounds = encoder.encode(batch.column("text"), END_OF_TEXT)
                 counts = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(len(counts)), counts)
                 piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -16,7 +16,7 @@ from fleetcare.llm import words
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _JOINED = 200
 # Pieces whose ids a worker remembers between batches; beyond that it starts afresh.
-MOST_KNOWN = 300_000
+MOST_KNOWN = 100_000
 # Bytes of ASCII letters and of U+00C0-U+00FF in UTF-8, less the signs for times and division.
 PLAIN = np.zeros(256, bool)
 PLAIN[65:91] = PLAIN[97:123] = PLAIN[0x80:0xC0] = PLAIN[0xC3] = True
