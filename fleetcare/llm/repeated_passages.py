@@ -4,9 +4,11 @@
    starting places.  Stretch and seed together span the shortest passage looked for, so
    every repeated passage has an anchor at the same place in each of its copies.
 2. A join finds the anchors that occur more than once, and where.
-3. Extension: around each such anchor all windows of the wanted length that hold it, from
-   the leftmost to the rightmost, are compared across documents by their hashes, counted with
-   map-side combining.  Windows that touch or overlap form the maximal repeats.
+3. Extension both ways: the stretch around such an anchor in which every window of the wanted
+   length holds it either occurs again as a whole, and is then settled at once, or its windows
+   are compared one by one.  One copy of each settled stretch takes part in that comparison,
+   for texts that share only some of it.  All comparing is by hashes, counted with map-side
+   combining.  Windows that touch or overlap form the maximal repeats.
 No pair of occurrences is ever formed, so a passage shared by a third of all documents costs
 as much for each of them as one shared by two.
 """
@@ -57,6 +59,31 @@ def _seeds(length: int, seed: int):
     return find
 
 
+def _stretches(length: int, seed: int):
+    """Hash of all words in reach of a window with the anchor, for each repeated anchor of a text.
+
+    Where the text begins or ends before the stretch does, the stretch is not whole and gets a
+    number of its own instead, which no other has.
+    """
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in words.slices(whole, "text"):
+                found = words.split_words(batch.column("text"))
+                hashes, inside = words.windows(found, 2 * length - seed)
+                places = batch.column("places")
+                row = np.repeat(np.arange(batch.num_rows), _lengths(places))
+                first = np.asarray(places.flatten(), np.int64) + found.bounds[row] - (length - seed)
+                fits = first >= found.bounds[row]
+                fits[fits] = inside[first[fits]]
+                key = batch.column("key").take(pa.array(row))
+                alone = words.mix(words.mix(np.array(key).view(np.uint64)) + np.array(places.flatten()).astype(np.uint64))
+                stretch = np.where(fits, hashes[np.maximum(first, 0)], alone)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(stretch.view(np.int64)), pa.array(fits), key, places.flatten()],
+                    names=["stretch", "whole", "key", "place"])
+    return reach
+
+
 def _extend(length: int, seed: int):
     """Hashes of all windows of `length` words that hold one of a text's repeated anchors."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +157,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, seed: int = 20)
         _seeds(length, seed), "anchor long, key long, place int"), run_folder(docs.sparkSession, "passage-seeds"))
     again = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     near = seeds.join(again, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
-    # The windows are hashed twice rather than stored: both times, and for the cut below, Spark
-    # reads the one shuffle of the texts.
-    windows = texts.join(near, "key").select("key", "text", "places").mapInArrow(
-        _extend(length, seed), "window long, key long, place int")
+    # Stretches and windows are hashed twice rather than stored.  Each time, and for the cut below,
+    # Spark reads the one shuffle of the texts; for that, every step takes the same columns of it.
+    stretches = texts.join(near, "key").select("doc_id", "key", "text", "places").mapInArrow(
+        _stretches(length, seed), "stretch long, whole boolean, key long, place int")
+    shared = stretches.where("whole").groupBy("stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("model")).where("n > 1").select("stretch", "model")
+    is_model = F.coalesce(F.struct("key", "place") == F.col("model"), F.lit(True))
+    judged = stretches.join(shared, "stretch", "left").groupBy("key").agg(
+        F.collect_set(F.when(F.col("model").isNotNull(), F.col("place"))).alias("settled"),
+        F.collect_set(F.when(is_model, F.col("place"))).alias("open"))
+    windows = (texts.join(judged, "key").where(F.size("open") > 0)
+               .select("doc_id", "settled", "key", "text", F.col("open").alias("places"))
+               .mapInArrow(_extend(length, seed), "window long, key long, place int"))
     repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     covered = windows.join(repeated, "window").groupBy("key").agg(F.collect_set("place").alias("places"))
-    return texts.join(covered, "key", "left").select("doc_id", "text", "places").mapInArrow(_cut(length), RESULT)
+    # The first and the last window of a settled stretch cover it.
+    ends = F.concat("settled", F.transform("settled", lambda place: place - (length - seed)))
+    none = F.array().cast("array<int>")
+    places = F.concat(F.coalesce(ends, none), F.coalesce("places", none))
+    return (texts.join(judged, "key", "left").join(covered, "key", "left")
+            .select("doc_id", "text", places.alias("places")).mapInArrow(_cut(length), RESULT))
