@@ -15,6 +15,7 @@ length, are swept on the driver, whatever the size of the corpus.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -37,10 +38,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
     """(doc_id, piece, start, length, ids_crc32) of every text's pieces of at most `capacity` tokens."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from fleetcare.llm.tokens import WordEncoder
+        # A task has one core, and each thread of the tokenizer would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # Made anew in each task, so that idle Python workers hold no vocabulary.
         encoder = WordEncoder(tokenizer)
         for whole in batches:
-            for batch in words.slices(whole, "text", 4 << 20):
+            for batch in words.slices(whole, "text", 2 << 20):
                 stream, bounds = encoder.encode(batch.column("text"), END_OF_TEXT)
                 counts = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(len(counts)), counts)

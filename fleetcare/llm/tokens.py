@@ -12,9 +12,10 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fleetcare.llm import words
 
-# The tokenizer's own split of a text that has no white space.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_JOINED = 200
+# The tokenizer's own split of a text that has no white space; here a line break parts the words.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+# Pieces in a line given to the tokenizer, and lines in a call, whose working memory they bound.
+_JOINED, _LINES = 200, 20
 # Pieces whose ids a worker remembers between batches; beyond that it starts afresh.
 MOST_KNOWN = 100_000
 # Bytes of ASCII letters and of U+00C0-U+00FF in UTF-8, less the signs for times and division.
@@ -56,8 +57,9 @@ class WordEncoder:
             fresh = list(dict.fromkeys(pieces))
         if fresh:
             lines = [" ".join(fresh[at:at + _JOINED]) for at in range(0, len(fresh), _JOINED)]
-            ids = np.concatenate([np.array(line.ids, np.uint32) for line in
-                                  self.merges.encode_batch_fast(lines, add_special_tokens=False)])
+            ids = np.concatenate([
+                np.array(line.ids, np.uint32) for at in range(0, len(lines), _LINES)
+                for line in self.merges.encode_batch_fast(lines[at:at + _LINES], add_special_tokens=False)])
             ends = np.flatnonzero(self.ends_word[ids]) + 1 + len(self.ids)
             if len(ends) != len(fresh):
                 raise ValueError("The tokenizer does not end every word with a token of its own")
@@ -76,28 +78,31 @@ class WordEncoder:
         plain: which words hold letters below U+0100 only.
         """
         pieces = [word.lower() for word in compress(distinct, plain.tolist())]
-        single, others, whole = len(pieces), np.flatnonzero(~plain).tolist(), {}
-        counts = []
-        for at in others:
+        single, split, whole = len(pieces), [], []
+        for at in np.flatnonzero(~plain).tolist():
             word = distinct[at]
-            if (word.isascii() or max(word) < "\u0100") and not self.apart.search(word):
-                parts = PIECES.findall(word.lower())
-                pieces += parts
-                counts.append(len(parts))
-            else:
-                whole[at] = np.array(self.whole.encode(word, add_special_tokens=False).ids, np.uint32)
-                counts.append(0)
-        places = self._places(pieces)
+            parted = (word.isascii() or max(word) < "\u0100") and not self.apart.search(word)
+            (split if parted else whole).append(at)
+        parts = PIECES.findall("\n".join([distinct[at] for at in split]).lower())
+        breaks = np.flatnonzero(np.fromiter((part == "\n" for part in parts), bool, len(parts)))
+        places = self._places(pieces + [part for part in parts if part != "\n"])
+
         begins, sizes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         begins[plain] = self.bounds[places[:single]]
         sizes[plain] = self.bounds[places[:single] + 1] - begins[plain]
-        flat, end, place = [self.ids], len(self.ids), single
-        for at, count in zip(others, counts):
-            parts = [whole[at]] if at in whole else [
-                self.ids[self.bounds[part]:self.bounds[part + 1]] for part in places[place:place + count].tolist()]
-            place += count
-            begins[at], sizes[at] = end, sum(map(len, parts))
-            flat += parts
+        flat, end = [self.ids], len(self.ids)
+        if split:
+            low = self.bounds[places[single:]]
+            count = self.bounds[places[single:] + 1] - low
+            after = np.cumsum(count)
+            flat.append(self.ids[np.arange(after[-1]) + np.repeat(low - after + count, count)])
+            last = np.append(breaks - np.arange(len(breaks)), len(count)) - 1
+            sizes[split] = np.diff(after[last], prepend=0)
+            begins[split] = end + after[last] - sizes[split]
+            end += after[-1]
+        for at in whole:
+            flat.append(np.array(self.whole.encode(distinct[at], add_special_tokens=False).ids, np.uint32))
+            begins[at], sizes[at] = end, len(flat[-1])
             end += sizes[at]
         return np.concatenate(flat), begins, sizes
 
