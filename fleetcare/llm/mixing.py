@@ -104,9 +104,16 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     before = F.sum("_size").over(Window.partitionBy("mix_source", "_part").orderBy(order, "doc_id").rowsBetween(
         Window.unboundedPreceding, 0)) - F.col("_size")
     cut = parts.withColumn("_block", F.floor(before / block_size)).checkpoint()
-    numbers = (cut.select("mix_source", "_part", "_block").distinct()
-               .withColumn("_number", F.row_number().over(Window.partitionBy("mix_source").orderBy("_part", "_block")) - 1)
-               .checkpoint())
+    # Blocks are numbered within their part, after all blocks of the source's earlier parts, so
+    # that one task orders only the parts of a source.
+    found = cut.select("mix_source", "_part", "_block").distinct().withColumn(
+        "_nth", F.row_number().over(Window.partitionBy("mix_source", "_part").orderBy("_block")) - 1).checkpoint()
+    earlier = F.sum("n").over(Window.partitionBy("mix_source").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1))
+    ahead = found.groupBy("mix_source", "_part").agg(F.count("*").alias("n")).select(
+        "mix_source", "_part", F.coalesce(earlier, F.lit(0)).alias("_ahead"))
+    numbers = found.join(ahead, ["mix_source", "_part"]).select(
+        "mix_source", "_part", "_block", (F.col("_ahead") + F.col("_nth")).alias("_number")).checkpoint()
     blocks = {row["mix_source"]: row["n"] for row in numbers.groupBy("mix_source").agg(F.count("*").alias("n")).collect()}
     if not blocks:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_epoch": F.lit(0).cast("long"),
