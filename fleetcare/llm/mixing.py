@@ -1,6 +1,8 @@
 """Mix the sources of a corpus to target weights by Pfair scheduling.
 
-Each source is cut into blocks of about equal size.  A source with a share of `a` blocks in a
+Each source is read as one stream, over and over, and the stream is cut into blocks of equal
+size: a long document fills several blocks, and a short source comes several times in one.  A
+source with a share of `a` blocks in a
 cycle of `n` gives its i-th block (from 0) a release time floor(i * n / a) and a deadline
 ceil((i + 1) * n / a), and each slot takes the released block with the earliest deadline.
 Every block then keeps its window, so at any point of the mixture each source is less than
@@ -77,8 +79,10 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
 
     Every document is in the result at least once: the mixture ends when the last source has
     been read through, and sources read through before are read again.  The columns added are
-    mix_slot (position of the row's block), mix_epoch (0 for the first reading) and
-    mix_source.  A null source is the source "".  Rows of one slot are in no set order.
+    mix_slot (position of the block that the row starts in), mix_epoch (0 for the first
+    reading) and mix_source.  A row longer than a block also fills its source's next slots,
+    where no other row starts.  A null source is the source "".  Rows of one slot are in no set
+    order.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -95,26 +99,8 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     source = F.when(F.col("mix_source").isin([name for name in weights if name != POOLED]), F.col("mix_source"))
     named = named.withColumn("mix_source", F.coalesce(source, F.lit(POOLED)))
 
-    # Blocks are cut within parts of a source of about 32 blocks each, so a source of any size
-    # is spread over many tasks.
-    volume = named.groupBy("mix_source").agg(F.sum("_size").alias("volume"))
-    order = F.xxhash64("doc_id")
-    parts = named.join(F.broadcast(volume), "mix_source").withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("volume") / (32 * block_size)))).drop("volume")
-    before = F.sum("_size").over(Window.partitionBy("mix_source", "_part").orderBy(order, "doc_id").rowsBetween(
-        Window.unboundedPreceding, 0)) - F.col("_size")
-    cut = parts.withColumn("_block", F.floor(before / block_size)).checkpoint()
-    # Blocks are numbered within their part, after all blocks of the source's earlier parts, so
-    # that one task orders only the parts of a source.
-    found = cut.select("mix_source", "_part", "_block").distinct().withColumn(
-        "_nth", F.row_number().over(Window.partitionBy("mix_source", "_part").orderBy("_block")) - 1).checkpoint()
-    earlier = F.sum("n").over(Window.partitionBy("mix_source").orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1))
-    ahead = found.groupBy("mix_source", "_part").agg(F.count("*").alias("n")).select(
-        "mix_source", "_part", F.coalesce(earlier, F.lit(0)).alias("_ahead"))
-    numbers = found.join(ahead, ["mix_source", "_part"]).select(
-        "mix_source", "_part", "_block", (F.col("_ahead") + F.col("_nth")).alias("_number")).checkpoint()
-    blocks = {row["mix_source"]: row["n"] for row in numbers.groupBy("mix_source").agg(F.count("*").alias("n")).collect()}
+    volumes = named.groupBy("mix_source").agg(F.sum("_size").alias("_volume")).checkpoint()
+    blocks = {row["mix_source"]: -(-row["_volume"] // block_size) for row in volumes.collect()}
     if not blocks:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_epoch": F.lit(0).cast("long"),
                                  "mix_source": F.lit("")})
@@ -122,17 +108,29 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     slots, cycle = cycle_slots(shares), sum(shares.values())
     end = max((count - 1) // shares[name] * cycle + slots[name][(count - 1) % shares[name]] + 1
               for name, count in blocks.items())
-    plan = []
-    for name, count in blocks.items():
-        shown = end // cycle * shares[name] + sum(slot < end % cycle for slot in slots[name])
-        plan.append((name, shares[name], count, shown))
-    sources = spark.createDataFrame(plan, "mix_source string, share long, blocks long, shown long")
+    plan = [(name, shares[name], end // cycle * shares[name] + sum(slot < end % cycle for slot in slots[name]))
+            for name in blocks]
+    sources = spark.createDataFrame(plan, "mix_source string, _share long, _shown long")
     places = spark.createDataFrame([(name, at, slot) for name, own in slots.items() for at, slot in enumerate(own)],
-                                   "mix_source string, turn long, place long")
-    epochs = F.sequence(F.lit(0).cast("long"), F.floor((F.col("shown") - 1 - F.col("_number")) / F.col("blocks")))
-    turns = (numbers.join(F.broadcast(sources), "mix_source").withColumn("mix_epoch", F.explode(epochs))
-             .withColumn("_turn", F.col("mix_epoch") * F.col("blocks") + F.col("_number"))
-             .withColumn("turn", F.col("_turn") % F.col("share")).join(F.broadcast(places), ["mix_source", "turn"])
-             .select("mix_source", "_part", "_block", "mix_epoch",
-                     (F.floor(F.col("_turn") / F.col("share")) * cycle + F.col("place")).alias("mix_slot")))
-    return cut.join(turns, ["mix_source", "_part", "_block"]).select(*docs.columns, "mix_slot", "mix_epoch", "mix_source")
+                                   "mix_source string, _turn long, _place long")
+
+    # Rows find their position within parts of a source of about 32 blocks each, so a source of
+    # any size is spread over many tasks.
+    parts = named.join(F.broadcast(volumes), "mix_source").withColumn(
+        "_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("_volume") / (32 * block_size))))
+    before = lambda window: F.coalesce(F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ahead = parts.groupBy("mix_source", "_part").agg(F.sum("_size").alias("_size")).select(
+        "mix_source", "_part", before(Window.partitionBy("mix_source").orderBy("_part")).alias("_ahead"))
+    within = before(Window.partitionBy("mix_source", "_part").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    placed = parts.withColumn("_within", within).join(ahead, ["mix_source", "_part"]).withColumn(
+        "_start", F.col("_ahead") + F.col("_within"))
+
+    # Readings follow each other without a gap, and a row goes to the block that it starts in.
+    last = F.floor((F.col("_shown") * block_size - 1 - F.col("_start")) / F.col("_volume"))
+    block = F.floor((F.col("mix_epoch") * F.col("_volume") + F.col("_start")) / block_size)
+    return (placed.join(F.broadcast(sources), "mix_source")
+            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("_block", block).withColumn("_turn", F.col("_block") % F.col("_share"))
+            .join(F.broadcast(places), ["mix_source", "_turn"])
+            .withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * cycle + F.col("_place"))
+            .select(*docs.columns, "mix_slot", "mix_epoch", "mix_source"))

@@ -71,6 +71,21 @@ def test_mixture_holds_every_document_and_the_weights(spark):
     assert mixing.mix(docs.limit(0), F.col("size")).count() == 0
 
 
+def test_text_shares_follow_the_weights_whatever_the_length_of_documents(spark):
+    rows = ([(n, "long", 50_000) for n in range(60)] + [(100 + n, "short", 99) for n in range(20_000)]
+            + [(50_000 + n, "tiny", 99) for n in range(5)])
+    weights = {"long": 0.5, "short": 0.3, "tiny": 0.2}
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = mixing.mix(docs, F.col("size"), weights, block_size=10_000).select(
+        "doc_id", "source", "size", "mix_slot").collect()
+    assert {row["doc_id"] for row in mixed} == {row[0] for row in rows}
+    end = max(row["mix_slot"] for row in mixed) + 1
+    for stop in (end // 3, end // 2, end):
+        for name, weight in weights.items():
+            text = sum(row["size"] + 1 for row in mixed if row["source"] == name and row["mix_slot"] < stop)
+            assert abs(text - weight * stop * 10_000) < 10_000 + (50_001 if name == "long" else 100)
+
+
 def test_runs_place_pieces_as_best_fit_one_at_a_time():
     random = np.random.default_rng(5)
     for _ in range(100):
