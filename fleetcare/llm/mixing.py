@@ -21,6 +21,10 @@ from fleetcare.llm.runtime import prepare
 
 CYCLE = 10_000
 POOLED = "(other sources)"
+# Sources of fewer blocks share slots: filling up a last block of their own would add too much.
+OWN_BLOCKS = 8
+# Up to this many sources are sent to all tasks; more are joined.
+SENT_SOURCES = 200_000
 
 
 def cycle_slots(shares: dict[str, int]) -> dict[str, list[int]]:
@@ -58,16 +62,6 @@ def whole_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int
     return shares
 
 
-def tempered_weights(sizes: DataFrame, power: float, most: int) -> dict[str, float]:
-    """Size ** power of the largest sources; all others count as one."""
-    rows = sizes.orderBy(F.desc("size"), "source").limit(most).collect()
-    largest = {row["source"]: float(row["size"]) for row in rows}
-    total = float(sizes.agg(F.sum("size")).first()[0] or 0)
-    weights = {name: max(size, 1.0) ** power for name, size in largest.items()}
-    rest = total - sum(largest.values())
-    return weights | ({POOLED: rest ** power} if rest > 0 else {})
-
-
 def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None, power: float = 0.7,
         block_size: int = 200_000, most_sources: int = 1000) -> DataFrame:
     """Order documents so that every stretch of the mixture holds the sources in their target weights.
@@ -76,6 +70,9 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     length.  weights: by source; sources that are not named are pooled under POOLED, whose
     weight counts for all of them together (by default what their size is in proportion).
     Without weights each source weighs its size ** power, which gives small sources more room.
+    The largest, at most `most_sources`, have slots of their own.  All others share the slots of
+    POOLED, which weighs what they weigh together; each slot there holds an equal stretch of
+    every one's stream, so each keeps its own weight.
 
     Every document is in the result at least once: the mixture ends when the last source has
     been read through, and sources read through before are read again.  The columns added are
@@ -86,24 +83,37 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     """
     spark = docs.sparkSession
     prepare(spark)
-    named = docs.withColumns({"mix_source": F.coalesce("source", F.lit("")),
+    named = docs.withColumns({"_source": F.coalesce("source", F.lit("")),
                               "_size": F.coalesce(size, F.lit(0)).cast("long") + 1})
-    sizes = named.groupBy(F.col("mix_source").alias("source")).agg(F.sum("_size").alias("size")).checkpoint()
+    sizes = named.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("size")).checkpoint()
     if weights is None:
-        weights = tempered_weights(sizes, power, most_sources)
-    elif POOLED not in weights:
-        split = sizes.groupBy(F.col("source").isin(list(weights)).alias("known")).agg(F.sum("size").alias("size"))
-        found = {row["known"]: row["size"] for row in split.collect()}
-        if found.get(False):
-            weights = weights | {POOLED: sum(weights.values()) * found[False] / max(1, found.get(True, 0))}
-    source = F.when(F.col("mix_source").isin([name for name in weights if name != POOLED]), F.col("mix_source"))
-    named = named.withColumn("mix_source", F.coalesce(source, F.lit(POOLED)))
-
-    volumes = named.groupBy("mix_source").agg(F.sum("_size").alias("_volume")).checkpoint()
-    blocks = {row["mix_source"]: -(-row["_volume"] // block_size) for row in volumes.collect()}
+        large = sizes.where((F.col("size") >= OWN_BLOCKS * block_size) & (F.col("source") != POOLED))
+        own = [row["source"] for row in large.orderBy(F.desc("size"), "source").limit(most_sources).collect()]
+        weight = F.col("size").cast("double") ** power
+    else:
+        own, weight = [name for name in weights if name != POOLED], F.col("size").cast("double")
+    stream = F.when(F.col("source").isin(own), F.col("source")).otherwise(POOLED)
+    weighed = sizes.withColumns({"mix_source": stream, "weight": weight})
+    # A source's stream is stretched by its pace to the length of the stream it shares.  Sources
+    # that share one start at different places, so that their first documents don't meet.
+    together = weighed.groupBy("mix_source").agg(F.sum("weight").alias("together"))
+    known = weighed.join(F.broadcast(together), "mix_source").select(
+        F.col("source").alias("_source"), "mix_source", F.col("size").alias("_volume"), "together",
+        (F.col("together") / F.col("weight")).alias("_pace"),
+        F.when(F.col("mix_source") == POOLED, F.pmod(F.xxhash64("source"), "size")).otherwise(0).alias("_skipped")).checkpoint()
+    streams = known.groupBy("mix_source").agg(
+        F.first("together").alias("weight"), F.sum("_volume").alias("size"), F.count("*").alias("sources"),
+        F.max(F.ceil(F.col("_volume") * F.col("_pace") / block_size)).alias("blocks")).collect()
+    blocks = {row["mix_source"]: row["blocks"] for row in streams}
     if not blocks:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_epoch": F.lit(0).cast("long"),
                                  "mix_source": F.lit("")})
+    if weights is None:
+        weights = {row["mix_source"]: row["weight"] for row in streams}
+    elif POOLED in blocks and POOLED not in weights:
+        volume = {row["mix_source"]: row["size"] for row in streams}
+        named_volume = sum(volume.values()) - volume[POOLED]
+        weights = weights | {POOLED: sum(weights.values()) * volume[POOLED] / max(1, named_volume)}
     shares = whole_shares({name: weight for name, weight in weights.items() if name in blocks})
     slots, cycle = cycle_slots(shares), sum(shares.values())
     end = max((count - 1) // shares[name] * cycle + slots[name][(count - 1) % shares[name]] + 1
@@ -116,21 +126,23 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
 
     # Rows find their position within parts of a source of about 32 blocks each, so a source of
     # any size is spread over many tasks.
-    parts = named.join(F.broadcast(volumes), "mix_source").withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("_volume") / (32 * block_size))))
+    few = sum(row["sources"] for row in streams) <= SENT_SOURCES
+    parts = named.join(F.broadcast(known) if few else known, "_source").withColumn(
+        "_part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("_volume") / (32 * block_size)))
+    ).repartition("_source", "_part")
     before = lambda window: F.coalesce(F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ahead = parts.groupBy("mix_source", "_part").agg(F.sum("_size").alias("_size")).select(
-        "mix_source", "_part", before(Window.partitionBy("mix_source").orderBy("_part")).alias("_ahead"))
-    within = before(Window.partitionBy("mix_source", "_part").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    placed = parts.withColumn("_within", within).join(ahead, ["mix_source", "_part"]).withColumn(
-        "_start", F.col("_ahead") + F.col("_within"))
+    ahead = parts.groupBy("_source", "_part").agg(F.sum("_size").alias("_size")).select(
+        "_source", "_part", before(Window.partitionBy("_source").orderBy("_part")).alias("_ahead"))
+    within = before(Window.partitionBy("_source", "_part").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    placed = parts.withColumn("_within", within).join(ahead, ["_source", "_part"]).withColumn(
+        "_start", F.pmod(F.col("_ahead") + F.col("_within") - F.col("_skipped"), "_volume"))
 
     # Readings follow each other without a gap, and a row goes to the block that it starts in.
-    last = F.floor((F.col("_shown") * block_size - 1 - F.col("_start")) / F.col("_volume"))
-    block = F.floor((F.col("mix_epoch") * F.col("_volume") + F.col("_start")) / block_size)
+    last = F.ceil((F.col("_shown") * block_size / F.col("_pace") - F.col("_start")) / F.col("_volume")) - 1
+    block = F.floor((F.col("mix_epoch") * F.col("_volume") + F.col("_start")) * F.col("_pace") / block_size)
     return (placed.join(F.broadcast(sources), "mix_source")
-            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("_block", block).withColumn("_turn", F.col("_block") % F.col("_share"))
+            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(0)))))
+            .withColumn("_block", F.least(block, F.col("_shown") - 1)).withColumn("_turn", F.col("_block") % F.col("_share"))
             .join(F.broadcast(places), ["mix_source", "_turn"])
             .withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * cycle + F.col("_place"))
             .select(*docs.columns, "mix_slot", "mix_epoch", "mix_source"))

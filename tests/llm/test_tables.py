@@ -86,6 +86,19 @@ def test_text_shares_follow_the_weights_whatever_the_length_of_documents(spark):
             assert abs(text - weight * stop * 10_000) < 10_000 + (50_001 if name == "long" else 100)
 
 
+def test_equal_sources_weigh_the_same_however_many_there_are(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), (F.col("id") % 60).cast("string").alias("source"),
+                                      F.lit(999).alias("size"))
+    for block_size in (10_000, 100_000):
+        mixed = mixing.mix(docs, F.col("size"), block_size=block_size, most_sources=20).checkpoint()
+        assert mixed.select("doc_id").distinct().count() == 12_000
+        end = mixed.agg(F.max("mix_slot")).first()[0] + 1
+        for stop in (end // 2, end):
+            text = [row["n"] * 1000 for row in mixed.where(F.col("mix_slot") < stop).groupBy("source").agg(
+                F.count("*").alias("n")).collect()]
+            assert len(text) == 60 and all(abs(own - stop * block_size / 60) < block_size + 1000 for own in text)
+
+
 def test_runs_place_pieces_as_best_fit_one_at_a_time():
     random = np.random.default_rng(5)
     for _ in range(100):
