@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcare.llm import words
@@ -75,6 +75,16 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0]) or 1
 
 
+def _class(text: Column, width: int) -> Column:
+    """The hash of each text's shingle set, which names its class."""
+    @F.arrow_udf("long")
+    def named(texts: pa.Array) -> pa.Array:
+        parts = words.in_slices(texts, lambda part: [set_hash(own) for own in words.shingle_sets(part, width)])
+        return pa.array([own for part in parts for own in part], pa.int64())
+
+    return named(text)
+
+
 def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -212,6 +222,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     With the default bands a pair at exactly 0.8 is missed with a chance of 2 in 100,000, and
     fewer the more alike it is.
     """
+    return _verdicts(docs, width, percent, bands, rows).drop("class", "group")
+
+
+def _verdicts(docs: DataFrame, width: int, percent: int, bands: int, rows: int) -> DataFrame:
+    """The columns of near_duplicates, each row's class, and the group that its class is in."""
     prepare(docs.sparkSession)
     signed = _signatures(docs, width, bands, rows).checkpoint()
     classes = signed.where("class <> 0").groupBy("class").agg(
@@ -263,24 +278,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     named = classes.select("class", "least_id").join(groups, "class", "left").withColumn(
         "group", F.coalesce("group", "class"))
     least = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    answers = named.join(least, "group").select("class", "component_id")
+    answers = named.join(least, "group").select("class", "group", "component_id")
     lone = F.col("class") == 0
     component = F.when(lone, F.col("doc_id")).otherwise(F.col("component_id"))
     return signed.select("doc_id", "n_shingles", "class").join(answers, "class", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"))
+        F.col("doc_id").eqNullSafe(component).alias("kept"), "class", F.coalesce("group", "class").alias("group"))
 
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 28,
+                         rows: int = 5) -> DataFrame:
     """The documents, with all their columns, less all but one of each near-duplicate group.
 
-    Of rows that repeat a kept doc_id one stays.  Rows without a doc_id all stay: nothing
-    tells which of them a verdict is about.
+    Different texts under one doc_id are judged each by itself; of rows of one group that
+    repeat a kept doc_id one stays.  Rows without a doc_id all stay: nothing tells which of them
+    a verdict is about.
     """
-    verdicts = near_duplicates(docs, **settings).where("doc_id is not null").checkpoint()
+    verdicts = _verdicts(docs, width, percent, bands, rows).where("doc_id is not null").checkpoint()
     left = docs.join(verdicts.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = verdicts.where("kept").groupBy("doc_id").count().where("count > 1").checkpoint()
+    repeated = verdicts.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
     if not repeated.limit(1).count():
         return left.select(docs.columns)
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    # Only rows that repeat a doc_id are matched by their text as well.
+    stay = verdicts.where("kept").join(repeated, "doc_id", "left_semi").select(
+        "doc_id", F.col("class").alias("_class"), F.col("group").alias("_group")).distinct()
+    once = (docs.join(repeated, "doc_id", "left_semi").withColumn("_class", _class(F.col("text"), width))
+            .join(stay, ["doc_id", "_class"]).dropDuplicates(["doc_id", "_group"]))
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

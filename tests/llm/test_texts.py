@@ -94,6 +94,15 @@ def test_near_duplicates_of_odd_rows(odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
+    # Made up for the test: ids that are given to several texts.
+    text = lambda name, n=40: " ".join(f"{name}{at}" for at in range(n))
+    rows = [(3, text("b")), (5, text("a")), (5, text("b") + " more"), (6, text("a") + " more"),
+            (7, text("c")), (7, text("d")), (7, text("d")), (8, text("e"))]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted([rows[0], rows[1], rows[4], rows[5], rows[7]])
+
+
 def without_repeats(texts, length):
     own = [split(text) for text in texts]
     seen = collections.Counter(tuple(text[at:at + length]) for text in own for at in range(len(text) - length + 1))
