@@ -102,7 +102,10 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(class, shingles) of the wanted classes, each read from its least document."""
+    """(class, shingles) of the wanted classes, each read from its least document.
+
+    Classes without a doc_id are found by their texts, among the rows that have none.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in words.slices(whole, "text"):
@@ -115,7 +118,9 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         wanted.select(F.col("least_id").alias("doc_id"), "class"), "doc_id")
-    return (texts.select("class", "text").mapInArrow(build, "class long, shingles array<long>")
+    unnamed = (docs.where("doc_id is null").select(_class(F.col("text"), width).alias("class"), "text")
+               .join(wanted.where("least_id is null").select("class"), "class").dropDuplicates(["class"]))
+    return (texts.select("class", "text").union(unnamed.select("class", "text")).mapInArrow(build, "class long, shingles array<long>")
             .dropDuplicates(["class"]))
 
 
@@ -232,8 +237,7 @@ def _verdicts(docs: DataFrame, width: int, percent: int, bands: int, rows: int)
     classes = signed.where("class <> 0").groupBy("class").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"),
         F.first("bands").alias("bands"))
-    spots = (classes.where("least_id is not null")
-             .select("class", "least_id", "size", F.explode("bands").alias("band")))
+    spots = classes.select("class", "least_id", "size", F.explode("bands").alias("band"))
     pivot = F.min_by(F.struct("class", "size"), F.xxhash64("class", "band"))
     shared = (spots.groupBy("band").agg(pivot.alias("pivot"), F.count("*").alias("n"))
               .where("n > 1").select("band", "pivot"))

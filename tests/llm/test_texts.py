@@ -103,6 +103,14 @@ def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
     assert sorted(map(tuple, left.collect())) == sorted([rows[0], rows[1], rows[4], rows[5], rows[7]])
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = [f"w{at}" for at in range(120)]
+    rows = [(1, " ".join(words[:100])), (None, " ".join(words[8:108])), (2, " ".join(words[16:116])), (None, "apart")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((row["doc_id"] or 0, row["component_id"] or 0, row["kept"]) for row in got.collect()) == [
+        (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False)]
+
+
 def without_repeats(texts, length):
     own = [split(text) for text in texts]
     seen = collections.Counter(tuple(text[at:at + length]) for text in own for at in range(len(text) - length + 1))
