@@ -108,10 +108,11 @@ class SlicedBlock:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
     def search(self, query: np.ndarray, ids: np.ndarray, k: int, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and exact scores of the query's k best rows, less the row with id `leave_out`."""
+        """Places and exact scores of the query's k best rows, less the rows with id `leave_out`."""
         total, factor, constant, error = self._sum(query)
-        first = self._top(total, k + 1)
-        reached = np.sort(self.rows[first] @ query)[0] if len(first) > k else -np.inf
+        enough = k + int(np.count_nonzero(ids == leave_out))
+        first = self._top(total, enough)
+        reached = (self.rows[first] @ query).min() if len(first) == enough else -np.inf
         least = int(np.ceil((reached - error - constant) / factor)) if np.isfinite(reached) else 0
         close = self._at_least(total, least)
         close = close[ids[close] != leave_out]
@@ -138,13 +139,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_b
     Both tables: vec_id, embedding (array of float or double).  Returns query_id, rank (from 1),
     vec_id, score; ties go to the smaller vec_id, and a row is never its own query's answer.
     Rows without an id or a usable vector take no part, and only vectors of equal length are
-    compared.  Of rows that repeat a vec_id and score, each counts.  Components must stay below
+    compared.  Of rows of `vectors` that repeat a vec_id and score, each counts.  A query that is
+    repeated is answered once; different vectors under one query id each get k rows.  Components must stay below
     2**20 in size.  Every query meets every row, block by block; only each block's k best leave it.
     """
     prepare(vectors.sparkSession)
     clean = lambda df: df.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("id"), whole_components(F.col("embedding")).alias("vector"))
-    index, asked = clean(vectors), clean(queries)
+    index, asked = clean(vectors), clean(queries).distinct()
     blocks = max(1, -(-vectors.count() // rows_per_block))
     groups = max(1, -(-queries.count() // queries_per_block))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -157,17 +159,17 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_b
         asks, ids = np.array(cell.column("query")), np.array(cell.column("id"))
         size = len(cell.column("vector")[0])
         matrix = np.asarray(pc.list_flatten(cell.column("vector")).combine_chunks()).reshape(-1, size)
-        out = [[], [], []]
+        keys, out = np.array(cell.column("key")), [[], [], [], []]
         if asks.any() and not asks.all():
             block, names = SlicedBlock(matrix[~asks]), ids[~asks]
-            for name, query in zip(ids[asks].tolist(), matrix[asks]):
+            for name, key, query in zip(ids[asks].tolist(), keys[asks].tolist(), matrix[asks]):
                 places, scores = block.search(query, names, k, name)
-                for column, values in zip(out, ([name] * len(places), names[places].tolist(), scores.tolist())):
+                for column, values in zip(out, ([name] * len(places), [key] * len(places), names[places].tolist(), scores.tolist())):
                     column += values
-        return pa.table([pa.array(column, pa.int64()) for column in out], names=["query_id", "vec_id", "score"])
+        return pa.table([pa.array(column, pa.int64()) for column in out], names=["query_id", "key", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (cells.groupBy("group", "block", F.size("vector").alias("size"))
-            .applyInArrow(search, "query_id long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
+    return (cells.withColumn("key", F.when(F.col("query"), F.xxhash64("vector")).otherwise(0)).groupBy("group", "block", F.size("vector").alias("size"))
+            .applyInArrow(search, "query_id long, key long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -35,6 +35,14 @@ def test_top_products_equal_brute_force_with_ties_and_odd_vectors(spark):
     assert vector_search.top_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_queries_are_answered_once(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, vector.tolist()) for i, vector in enumerate(random.normal(size=(200, 8)))]
+    table = spark.createDataFrame(rows + [rows[0]] * 12, "vec_id long, embedding array<double>")
+    got = vector_search.top_products(table, table.where("vec_id = 0"), k=5)
+    assert sorted(map(tuple, got.collect())) == sorted(row for row in nearest(rows, 5) if row[0] == 0)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     html = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, "http://c/\r\nX: y", "a\r\n\r\nWARC/1.1\r\n\r\nb é"),
             (4, None, None), (5, "http://d/", ""), (None, "http://e/", "same"), (6, "http://f/", "x" * 300_000)]
