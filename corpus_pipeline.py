@@ -37,15 +37,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in mixture order; those of sources short of their weight come more than once."""
+    """Documents with their slot in the mixture; those of sources short of their weight come more than once."""
     mixed = mixing.mix(docs, F.length("text"))
-    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot").select(docs.columns)
+    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot").select(*docs.columns, "mix_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each piece of a document with its sequence and place there."""
+    """Each piece of a document with its sequence and place there; sequences follow the mixture."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
-    return packing.pack(packing.token_pieces(docs, tokenizer))
+    packed = packing.pack(packing.token_pieces(docs, tokenizer, place="mix_slot"))
+    return packing.in_order(packed, "mix_slot").drop("mix_slot")
 
 
 STAGES = [

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from fleetcare.llm import words
 from fleetcare.llm.runtime import prepare
+from fleetcare.operators.ordering import number_rows
 
 END_OF_TEXT = 0
 
@@ -34,8 +35,13 @@ PLACES = T.StructType([T.StructField(name, T.LongType()) for name in
                        ("length", "from_rank", "to_rank", "first_sequence", "per_sequence", "base")])
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32) of every text's pieces of at most `capacity` tokens."""
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, place: str | None = None) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32) of every text's pieces of at most `capacity` tokens.
+
+    place: a whole-number column of `docs` that each piece keeps.
+    """
+    carried = [place] if place else []
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from fleetcare.llm.tokens import WordEncoder
         # A task has one core, and each thread of the tokenizer would hold memory of its own.
@@ -55,11 +61,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(sums, pa.int64()),
-                ], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    *(batch.column(name).take(pa.array(row)) for name in carried),
+                ], names=["doc_id", "piece", "start", "length", "ids_crc32", *carried])
 
     prepare(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *(F.col(name).cast("long") for name in carried)).mapInArrow(
+        cut, ", ".join(["doc_id long, piece int, start long, length long, ids_crc32 long", *(f"{name} long" for name in carried)]))
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -137,3 +144,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             .select(*(kept[name] for name in pieces.columns),
                     (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
                     (F.col("base") + kept["length"] * (nth % F.col("per_sequence"))).alias("offset")))
+
+
+def in_order(packed: DataFrame, place: str) -> DataFrame:
+    """Number the sequences anew, from 0, by the least `place` among each one's pieces."""
+    first = packed.groupBy("sequence_id").agg(F.min(place).alias("_least"))
+    numbers = number_rows(first, [F.col("_least"), F.col("sequence_id")], "_number").select("sequence_id", "_number")
+    return packed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("_number") - 1).select(packed.columns)

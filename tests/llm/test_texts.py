@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetcare.llm import (fingerprints, language, near_duplicates, packing, personal_data, repeated_passages, tokens,
                            toxicity, words)
 
@@ -160,6 +161,16 @@ def test_packing_fills_sequences_without_gaps(odd):
     assert packing.pack(packing.token_pieces(odd.limit(0), path)).count() == 0
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    rows = [(n, "word " * (100 + n * 37 % 1500), n // 4) for n in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mix_slot long")
+    first = collections.defaultdict(list)
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        first[row["sequence_id"]].append(row["doc_id"] // 4)
+    order = [min(first[at]) for at in range(len(first))]
+    assert len(order) > 5 and order == sorted(order)
+
+
 def test_sketches_estimate_and_merge(spark, odd):
     long = [" ".join(f"t{n}" for n in range(start, start + 2000)) for start in (0, 1000)]
     rows = spark.createDataFrame([("g", *long)], "part string, one string, two string")
