@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.llm import (language, mixing, near_duplicates as nd, packing, personal_data as pd, repeated_passages,
-                           toxicity, vector_search, web_archive)
+from fleetcare.llm import (bpe, language, mixing, near_duplicates as nd, packing, personal_data as pd, repeated_passages,
+                           resampling, toxicity, vector_codes, vector_search, web_archive)
 from fleetcare.llm.runtime import prepare
 from fleetcare.sources.storage import run_folder
 
@@ -99,3 +100,29 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     web_archive.write_archives(table(spark, folder, "pages"), archives)
     return web_archive.read_archives(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_codes_of_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codebook entries, with its squared error and that of all vectors of its label."""
+    prepare(spark)
+    coded, codebooks = vector_codes.compress(table(spark, folder, "embeddings"), keep=("vec_id", "label"))
+    digest = hashlib.sha256(",".join(str(value) for own in codebooks for value in own.ravel().tolist()).encode()).hexdigest()
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, with checksums of its ids and of the text decoded from them."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by likeness to the benchmark texts."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -63,13 +63,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; `lower` reads A-Z as a-z."""
+def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """Words of each text; `lower` reads A-Z as a-z.
+
+    breaks: for each of the 256 byte values, whether it parts words; white space by default.
+    """
     data, offsets = utf8(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data)
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
@@ -136,6 +139,22 @@ def shingle_sets(texts: pa.Array, width: int, lower: bool = True) -> list[np.nda
     return sets
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value, in ascending order, stands first or later, and each value's number among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    fresh = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    number = np.empty(len(values), np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return order[fresh], number
+
+
+def spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of each range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
 def ragged(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """Arrow list column with one array for each row."""
     offsets = np.zeros(len(parts) + 1, np.int32)
@@ -144,7 +163,7 @@ def ragged(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat).cast(kind))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20):
     """Cut a batch into runs of rows of about `most_bytes` of text, to bound working memory."""
     lengths = np.array(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
     piece = np.cumsum(lengths) // most_bytes
@@ -154,7 +173,7 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20):
             yield batch.slice(low, high - low)
 
 
-def in_slices(texts: pa.Array, work, most_bytes: int = 8 << 20) -> list:
+def in_slices(texts: pa.Array, work, most_bytes: int = 2 << 20) -> list:
     """Apply `work` to runs of rows of a text column, of about `most_bytes` each."""
     batch = pa.RecordBatch.from_arrays([texts.cast(pa.large_string()).fill_null("")], names=["text"])
     return [work(part.column("text")) for part in slices(batch, "text", most_bytes)]
