@@ -12,6 +12,7 @@ so each task holds it and ids stay where they are.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetcare.llm import words
@@ -28,11 +30,11 @@ from fleetcare.llm.runtime import prepare
 from fleetcare.sources.storage import run_folder, write_and_reload
 
 # Text of a block; its distinct words and places are held in one task.
-BLOCK_BYTES, SLICE_BYTES = 32 << 20, 4 << 20
+BLOCK_BYTES = 32 << 20
 # The tokenizer gets many words in a line, with a mark between two, and some lines in a call.
 MARK, WORDS_A_LINE, LINES_A_CALL = "\x01", 200, 50
-# Token ids returned in a batch, which bounds its memory.
-IDS_A_BATCH = 1 << 20
+# Words, or ids, of the texts returned in a batch, which bounds its memory.
+WORDS_A_BATCH = 1 << 18
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -45,20 +47,31 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def by_frequency(uses: np.ndarray) -> np.ndarray:
+    """Words in descending order of use; places count them so, which compresses best."""
+    return np.argsort(-uses.astype(np.int64), kind="stable")
+
+
 def _block(ids: list, counts: list, places: list, hashes: list, texts: list, shards: int) -> pa.RecordBatch:
     """One row for a block: its rows' ids and word counts, the places, and distinct words by shard."""
     hashes, before = np.concatenate(hashes), np.cumsum([0, *map(len, hashes)])
     first, number = words.distinct(hashes)
-    places = np.concatenate([number[start + own] for start, own in zip(before, places)])
+    places = np.concatenate([number[start + own].astype(np.uint32) for start, own in zip(before, places)])
     flat = [text for own in texts for text in own]
     shard, begins = np.unique((hashes[first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_index=True)
-    lists = [{"shard": at, "words": b" ".join(flat[word] for word in own).decode("utf-8", "replace")}
-             for at, own in zip(shard.tolist(), np.split(first, begins[1:]))]
+    dealt, lists = [], []
+    for at, begin, end in zip(shard.tolist(), begins.tolist(), [*begins[1:].tolist(), len(first)]):
+        own = sorted(range(begin, end), key=lambda word: flat[first[word]])
+        dealt += own
+        lists.append({"shard": at, "words": zstandard.compress(b" ".join([flat[first[word]] for word in own]))})
+    uses = np.bincount(places, minlength=len(first))[np.array(dealt, np.int64)]
+    rank = np.empty(len(first), np.uint32)
+    rank[np.array(dealt, np.int64)[by_frequency(uses)]] = np.arange(len(first))
     ids = pa.concat_arrays(ids)
     return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([packed(np.concatenate(counts))]),
-         pa.array([packed(places)]), pa.array([lists], pa.list_(pa.struct({"shard": pa.int64(), "words": pa.string()})))],
-        names=["doc_ids", "counts", "places", "words"])
+        [pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([packed(np.concatenate(counts))]), pa.array([packed(rank[places])]),
+         pa.array([packed(uses)]), pa.array([lists], pa.list_(pa.struct({"shard": pa.int64(), "words": pa.binary()})))],
+        names=["doc_ids", "counts", "places", "uses", "words"])
 
 
 def split_blocks(docs: DataFrame, shards: int) -> DataFrame:
@@ -66,13 +79,14 @@ def split_blocks(docs: DataFrame, shards: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [[], [], [], [], []], 0
         for whole in batches:
-            for batch in words.slices(whole, "text", SLICE_BYTES):
+            for batch in words.slices(whole, "text"):
                 found = words.split_words(batch.column("text"))
                 first, places = words.distinct(found.hashes)
                 data = found.data.tobytes()
                 texts = [data[low:high] for low, high in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-                for part, own in zip(held, (batch.column("doc_id"), np.diff(found.bounds), places, found.hashes[first], texts)):
-                    part.append(own)
+                own = batch.column("doc_id"), np.diff(found.bounds), places.astype(np.uint32), found.hashes[first], texts
+                for part, values in zip(held, own):
+                    part.append(values)
                 size += len(data)
                 if size >= BLOCK_BYTES:
                     yield _block(*held, shards)
@@ -81,8 +95,8 @@ def split_blocks(docs: DataFrame, shards: int) -> DataFrame:
             yield _block(*held, shards)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "doc_ids array<long>, counts binary, places binary, words array<struct<shard: long, words: string>>").withColumn(
-        "block", F.monotonically_increasing_id())
+        split, "doc_ids array<long>, counts binary, places binary, uses binary, "
+               "words array<struct<shard: long, words: binary>>").withColumn("block", F.monotonically_increasing_id())
 
 
 def encode_words(tokenizer: Tokenizer, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +139,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode_shard(rows: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        lists = pc.split_pattern(rows.column("words").combine_chunks(), " ")
+        texts = [zstandard.decompress(own).decode("utf-8", "replace") for own in rows.column("words").to_pylist()]
+        lists = pc.split_pattern(pa.array(texts), " ")
         coded = lists.flatten().dictionary_encode()
         ids, sizes = encode_words(Tokenizer.from_file(tokenizer), coded.dictionary.to_pylist())
         begins, numbers = np.cumsum(sizes) - sizes, np.asarray(coded.indices)
@@ -141,25 +156,23 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
+                counts, places, uses = (unpacked(batch.column(name)[row].as_py()) for name in ("counts", "places", "uses"))
                 table = batch.column("coded")[row].as_py() or []
-                nothing = np.zeros(0, np.int64)
-                sizes = np.concatenate([nothing, *(unpacked(own["sizes"]) for own in table)]).astype(np.int64)
-                ids = np.concatenate([nothing, *(unpacked(own["ids"]) for own in table)]).astype(np.int32)
-                begins, places = np.cumsum(sizes) - sizes, unpacked(batch.column("places")[row].as_py())
-                counts = unpacked(batch.column("counts")[row].as_py())
-                words_before = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-                ids_before = np.concatenate([[0], np.cumsum(sizes[places])])[words_before]
-                names, low = batch.column("doc_ids")[row].values, 0
-                while low < len(counts):
-                    high = max(low + 1, int(np.searchsorted(ids_before, ids_before[low] + IDS_A_BATCH, "right")) - 1)
-                    own = places[words_before[low]:words_before[high]]
-                    yield pa.RecordBatch.from_arrays([
-                        names.slice(low, high - low), pa.ListArray.from_arrays(
-                            (ids_before[low:high + 1] - ids_before[low]).astype(np.int32),
-                            ids[words.spread(begins[own], sizes[own])])], names=["doc_id", "ids"])
-                    low = high
-
-    return (blocks.drop("words").join(tables, "block", "left").select("doc_ids", "counts", "places", "coded")
+                sizes = np.concatenate([np.zeros(0, np.uint32), *(unpacked(own["sizes"]) for own in table)])
+                ids = np.concatenate([np.zeros(0, np.uint32), *(unpacked(own["ids"]) for own in table)]).view(np.int32)
+                order = by_frequency(uses)
+                begins, sizes = (np.cumsum(sizes, dtype=np.int64) - sizes)[order], sizes[order].astype(np.int64)
+                word = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+                names = batch.column("doc_ids")[row].values
+                # Texts of so many words that their ids fill a batch.
+                piece = word[1:] // WORDS_A_BATCH
+                for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(counts)]):
+                    own = places[word[low]:word[high]]
+                    ends = np.concatenate([[0], np.cumsum(sizes[own])])[word[low:high + 1] - word[low]]
+                    yield pa.RecordBatch.from_arrays([names.slice(low, high - low), pa.ListArray.from_arrays(
+                        ends.astype(np.int32), ids[words.spread(begins[own], sizes[own])])], names=["doc_id", "ids"])
+
+    return (blocks.drop("words").join(tables, "block", "left").select("doc_ids", "counts", "places", "uses", "coded")
             .mapInArrow(join, "doc_id long, ids array<int>"))
 
 
@@ -175,22 +188,25 @@ def pieces(tokenizer: str) -> pa.Array:
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add `text`: the pieces of each row's `ids` in order, joined by a space as the tokenizer decodes.
 
+    encoded: any table with `ids` (array of int) and no column `text`; it keeps its columns and rows.
+
     For tokenizers without a decoder of their own.  Ids outside the vocabulary are left out, and
     null or empty ids give an empty text.
     """
     table = pieces(tokenizer)
 
-    def join(ids: pa.Array) -> pa.Array:
+    def joined(ids: pa.Array) -> pa.Array:
         sizes = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
         flat = np.asarray(ids.flatten())
         found = table.take(pa.array(flat, mask=(flat < 0) | (flat >= len(table))))
         ends = np.cumsum(np.append(0, np.asarray(found.is_valid())))[np.cumsum(np.append(0, sizes))]
         return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), found.drop_null()), " ")
 
-    @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        piece = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0))) // IDS_A_BATCH
-        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(ids)]
-        return pa.concat_arrays([join(ids.slice(low, high - low)) for low, high in zip(edges[:-1], edges[1:])])
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            piece = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(batch.column("ids")), 0))) // WORDS_A_BATCH
+            for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]):
+                part = batch.slice(low, high - low)
+                yield part.append_column("text", joined(part.column("ids")))
 
-    return encoded.withColumn("text", text(F.col("ids")))
+    return encoded.mapInArrow(join, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
