@@ -7,7 +7,7 @@ hold it, where they are joined to the places.  What is shuffled is the blocks' w
 and compressed places, never a row for each word of a text.
 
 Decoding joins each id with its piece.  The vocabulary is the one side whose size is bounded,
-so each task holds it and ids stay where they are.
+so each task holds all of it, as in a broadcast join, and the ids stay where they are.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fleetcare.llm import words
@@ -176,37 +175,21 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
             .mapInArrow(join, "doc_id long, ids array<int>"))
 
 
-def pieces(tokenizer: str) -> pa.Array:
-    """The vocabulary's piece of each id, null where an id is free."""
+def pieces(tokenizer: str) -> Column:
+    """The vocabulary as one constant array, each piece at the place of its id; a free id has an empty piece."""
     vocabulary = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True)
-    out = [None] * (max(vocabulary.values(), default=-1) + 1)
+    out = [""] * (max(vocabulary.values()) + 1)
     for piece, at in vocabulary.items():
         out[at] = piece
-    return pa.array(out, pa.string())
+    return F.split(F.lit("\n".join(out)), "\n")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add `text`: the pieces of each row's `ids` in order, joined by a space as the tokenizer decodes.
 
-    encoded: any table with `ids` (array of int) and no column `text`; it keeps its columns and rows.
-
-    For tokenizers without a decoder of their own.  Ids outside the vocabulary are left out, and
-    null or empty ids give an empty text.
+    For tokenizers without a decoder of their own, whose pieces hold no line break.  Ids outside
+    the vocabulary are left out, and null or empty ids give an empty text.
     """
     table = pieces(tokenizer)
-
-    def joined(ids: pa.Array) -> pa.Array:
-        sizes = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
-        flat = np.asarray(ids.flatten())
-        found = table.take(pa.array(flat, mask=(flat < 0) | (flat >= len(table))))
-        ends = np.cumsum(np.append(0, np.asarray(found.is_valid())))[np.cumsum(np.append(0, sizes))]
-        return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), found.drop_null()), " ")
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            piece = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(batch.column("ids")), 0))) // WORDS_A_BATCH
-            for low, high in itertools.pairwise([0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]):
-                part = batch.slice(low, high - low)
-                yield part.append_column("text", joined(part.column("ids")))
-
-    return encoded.mapInArrow(join, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
+    joined = F.transform("ids", lambda at: F.nullif(F.get(table, at), F.lit("")))
+    return encoded.withColumn("text", F.concat_ws(" ", joined))
