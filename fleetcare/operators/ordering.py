@@ -48,3 +48,19 @@ def top_rows_with_parent(rows: DataFrame, parents: DataFrame, key: str, order: l
     """
     picked = rows.join(parents.select(key), key, "left_semi").orderBy(*order).limit(limit).select("id")
     return top_rows(rows.join(picked, "id", "left_semi").join(parents, key), order, limit, name)
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], totals: dict[str, str]) -> DataFrame:
+    """Add running sums per key in `order` (ties not allowed), including the current row.
+
+    totals: output column by summed column.  Rows are range-partitioned, and a partition starts
+    from what the key's earlier partitions hold, so a key with most rows is spread over many tasks.
+    """
+    tagged = df.orderBy(*keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sums = tagged.groupBy(*keys, "_part").agg(*(F.sum(column).alias(f"_{column}") for column in totals))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, "_part", *(F.coalesce(F.sum(f"_{column}").over(earlier), F.lit(0)).alias(f"_{column}") for column in totals))
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return tagged.join(before, [*keys, "_part"]).withColumns({
+        out: F.col(f"_{column}") + F.sum(column).over(inside) for column, out in totals.items()}).drop(
+        "_part", *(f"_{column}" for column in totals))

@@ -19,7 +19,7 @@ def ingest_readings(spark: SparkSession, source: str, as_of=None, model_path: st
     """Validate a raw reading batch, score it and fan the results out to every table."""
     t = load_tables(spark, source, "reading_batches", "equipment", "predictions", "alerts")
     folder = run_folder(spark, "ingest_readings", output)
-    model = trained_model(spark, source, model_path, folder)
+    model = trained_model(spark, source, model_path)
     checked = write_and_reload(VAL.validate_readings(t["reading_batches"], t["equipment"], as_of),
                                f"{folder}/checked")
     accepted, rejected = VAL.split_accepted(checked)

@@ -45,11 +45,18 @@ def as_multiset(rows) -> list:
     return sorted((tuple(normalise(v) for v in row) for row in rows), key=repr)
 
 
+def same_values(one, two) -> bool:
+    """Equal, or doubles that were rounded to either side of a tie."""
+    if isinstance(one, tuple) and isinstance(two, tuple):
+        return len(one) == len(two) and all(map(same_values, one, two))
+    return one == two or (isinstance(one, float) and isinstance(two, float) and abs(one - two) < 1.5e-9)
+
+
 def assert_same_rows(spark_df, source: str, sql: str) -> None:
     cols, expected = duckdb_rows(source, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = as_multiset(spark_df.collect())
     want = as_multiset(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same_values(g, w)]
     assert not mismatches, mismatches[:3]
