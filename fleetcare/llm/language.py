@@ -81,8 +81,8 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 1000,
                          families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
     """Fit on at most `rows_per_language` texts of each language, those with the least hashes of doc_id.
 
-    docs: doc_id, text, lang; rows without text or lang are ignored.  At least one language
-    is needed.
+    docs: doc_id, text, lang; rows without text or lang are ignored.  Without any others,
+    the model finds every text's language unknown.
     """
     prepare(docs.sparkSession)
     family_of = {lang: name for name, langs in (families or FAMILIES).items() for lang in langs}
@@ -94,13 +94,13 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 1000,
             .select("lang", array_to_vector("shares").alias("features")))
     names = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
     if not names:
-        raise ValueError("No text with a language to learn from")
+        return LanguageModel(PairVotes((), (), np.zeros((0, BUCKETS)), np.zeros(0)), {})
     groups: dict[str, list[str]] = {}
     for lang in names:
         groups.setdefault(family_of.get(lang, lang), []).append(lang)
     family = F.element_at(F.create_map(*(F.lit(part) for lang in names for part in (lang, family_of.get(lang, lang)))),
                           F.col("lang"))
-    rows = rows.withColumn("family", family).coalesce(6).checkpoint()
+    rows = rows.withColumn("family", family).repartition(6).checkpoint()
     return LanguageModel(_fit_pairs(rows, "family", sorted(groups)),
                          {name: _fit_pairs(rows, "lang", langs) for name, langs in groups.items()})
 
@@ -120,6 +120,9 @@ def _vote(votes: PairVotes, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """Struct of lang_pred and score (0 to 1); `und` and 0 for a text that is null or has no letter."""
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return nothing
     levels = [model.families, *model.languages.values()]
     table = np.concatenate([level.weights for level in levels]).T.astype(np.float32).copy()
     biases = np.concatenate([level.biases for level in levels])
@@ -147,5 +150,4 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
             at += len(votes.pairs)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure)], ["lang_pred", "score"])
 
-    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)

@@ -23,6 +23,8 @@ CYCLE = 10_000
 POOLED = "(other sources)"
 # Sources of fewer blocks share slots: filling up a last block of their own would add too much.
 OWN_BLOCKS = 8
+# A corpus has at least so many blocks, or small ones would be read again and again to fill one.
+LEAST_BLOCKS = 100
 # Up to this many sources are sent to all tasks; more are joined.
 SENT_SOURCES = 200_000
 
@@ -78,7 +80,8 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     been read through, and sources read through before are read again.  The columns added are
     mix_slot (position of the block that the row starts in), mix_epoch (0 for the first
     reading) and mix_source.  A row longer than a block also fills its source's next slots,
-    where no other row starts.  A null source is the source "".  Rows of one slot are in no set
+    where no other row starts.  A block is `block_size` or a hundredth of the corpus, whichever is
+    less.  A null source is the source "".  Rows of one slot are in no set
     order.
     """
     spark = docs.sparkSession
@@ -86,6 +89,7 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     named = docs.withColumns({"_source": F.coalesce("source", F.lit("")),
                               "_size": F.coalesce(size, F.lit(0)).cast("long") + 1})
     sizes = named.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("size")).checkpoint()
+    block_size = max(1, min(block_size, (sizes.agg(F.sum("size")).first()[0] or 0) // LEAST_BLOCKS))
     if weights is None:
         large = sizes.where((F.col("size") >= OWN_BLOCKS * block_size) & (F.col("source") != POOLED))
         own = [row["source"] for row in large.orderBy(F.desc("size"), "source").limit(most_sources).collect()]

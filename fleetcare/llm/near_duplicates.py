@@ -96,6 +96,7 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
                     pa.array([set_hash(own) for own in sets], pa.int64()),
                     words.ragged([band_values(own, bands, rows) for own in sets], pa.int64()),
                 ], names=["doc_id", "n_shingles", "class", "bands"])
+        _tables.clear()  # idle Python workers keep their memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, class long, bands array<long>")

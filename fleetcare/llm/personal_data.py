@@ -12,8 +12,10 @@ logistic regression, that decides on the loose candidates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -103,11 +105,13 @@ def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
         loose += [(0, *found.span()) for found in LOOSE_EMAIL.finditer(text)]
     if text.count(":") >= 7:
         loose += [(1, *found.span()) for found in LOOSE_IP.finditer(text)]
-    taken = sorted((start, end) for _, start, end in strict)
-    spans = [(kind, start, end, True) for kind, start, end in strict]
+    begins = sorted(start for _, start, _ in strict)
+    reached = [0, *accumulate((end for _, _, end in sorted(strict, key=lambda span: span[1])), max)]
+    spans, done = [(kind, start, end, True) for kind, start, end in strict], 0
     for kind, start, end in sorted(loose, key=lambda span: span[1]):
-        if all(end <= low or high <= start for low, high in taken):
-            taken.append((start, end))
+        # Free of the loose spans before it, and of all strict ones that begin before its end.
+        if start >= max(done, reached[bisect_left(begins, end)]):
+            done = end
             spans.append((kind, start, end, False))
     return [(*span, _votes(*(span[0], text, *span[1:]))) for span in sorted(spans)]
 

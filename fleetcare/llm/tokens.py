@@ -18,6 +18,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\
 _JOINED, _LINES = 200, 20
 # Pieces whose ids a worker remembers between batches; beyond that it starts afresh.
 MOST_KNOWN = 100_000
+# Words whose ids are remembered by the words' hashes.
+MOST_WORDS = 600_000
 # Bytes of ASCII letters and of U+00C0-U+00FF in UTF-8, less the signs for times and division.
 PLAIN = np.zeros(256, bool)
 PLAIN[65:91] = PLAIN[97:123] = PLAIN[0x80:0xC0] = PLAIN[0xC3] = True
@@ -47,6 +49,7 @@ class WordEncoder:
         vocabulary = self.whole.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._forget()
+        self._forget_words()
         self.ends_word[[at for token, at in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _places(self, pieces: list[str]) -> np.ndarray:
@@ -106,23 +109,46 @@ class WordEncoder:
             end += sizes[at]
         return np.concatenate(flat), begins, sizes
 
+    def _places_by_hash(self, found: words.Words) -> np.ndarray:
+        """Where each word of a batch stands among the remembered ones; only new ones are read and encoded."""
+        first, spot = words.distinct(found.hashes)
+        hashes = found.hashes[first]
+        place = np.searchsorted(self.hashes, hashes)
+        new = self.hashes[np.minimum(place, len(self.hashes) - 1)] != hashes if len(self.hashes) else np.ones(len(first), bool)
+        if len(self.hashes) + new.sum() > MOST_WORDS:
+            self._forget_words()
+            new[:] = True
+        if new.any():
+            fresh, data = first[new], found.data.tobytes()
+            distinct = [data[low:high].decode("utf-8", "replace")
+                        for low, high in zip(found.starts[fresh].tolist(), found.ends[fresh].tolist())]
+            odd = np.concatenate([[0], np.cumsum(~PLAIN[found.data], dtype=np.int32)])
+            flat, begins, sizes = self.encode_words(distinct, odd[found.ends[fresh]] == odd[found.starts[fresh]])
+            own = np.cumsum(sizes) - sizes + len(self.word_ids)
+            self.word_ids = np.concatenate([self.word_ids, flat[words.spread(begins, sizes)]])
+            joined = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(joined)
+            self.hashes = joined[order]
+            self.begins = np.concatenate([self.begins, own])[order]
+            self.sizes = np.concatenate([self.sizes, sizes])[order]
+            place = np.searchsorted(self.hashes, hashes)
+        return place[spot]
+
+    def _forget_words(self) -> None:
+        self.hashes, self.word_ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each followed by the id `end`, and each text's offset in them."""
         found = words.split_words(texts)
         if not len(found.hashes):
             return np.full(len(texts), end, np.uint32), np.arange(len(texts) + 1)
-        _, first, spot = np.unique(found.hashes, return_index=True, return_inverse=True)
-        data = found.data.tobytes()
-        distinct = [data[low:high].decode("utf-8", "replace")
-                    for low, high in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-        odd = np.concatenate([[0], np.cumsum(~PLAIN[found.data], dtype=np.int32)])
-        flat, begins, sizes = self.encode_words(distinct, odd[found.ends[first]] == odd[found.starts[first]])
-        lengths = sizes[spot]
+        place = self._places_by_hash(found)
+        lengths = self.sizes[place]
         before = np.concatenate([[0], np.cumsum(lengths)])
         bounds = before[found.bounds] + np.arange(len(found.bounds))
         stream = np.full(bounds[-1], end, np.uint32)
-        source = np.arange(before[-1]) + np.repeat(begins[spot] - before[:-1], lengths)
         target = np.arange(before[-1]) + np.repeat(
             np.arange(len(found.bounds) - 1), np.diff(before[found.bounds]))
-        stream[target] = flat[source]
+        stream[target] = self.word_ids[words.spread(self.begins[place], lengths)]
         return stream, bounds

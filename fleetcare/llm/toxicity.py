@@ -163,15 +163,15 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     """Score of a text from 0 to 1; a null text is scored as an empty one."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        table = np.zeros(1 << FEATURE_BITS)
-        table[model.features] = model.weights
+        known = np.append(model.features, 1 << FEATURE_BITS)
+        weights = np.append(model.weights, 0.0)
 
         def total(part: pa.Array) -> np.ndarray:
             ids, owner, _ = _features(part)
-            telling = np.flatnonzero(table[ids])
-            keys = np.unique((owner[telling].astype(np.int64) << FEATURE_BITS) | ids[telling])
-            values = table[keys & ((1 << FEATURE_BITS) - 1)]
-            return np.bincount(keys >> FEATURE_BITS, values, len(part))
+            place = np.searchsorted(known, ids)
+            telling = np.flatnonzero(known[place] == ids)
+            keys = np.unique(owner[telling] * len(known) + place[telling])
+            return np.bincount(keys // len(known), weights[keys % len(known)], len(part))
 
         sums = np.concatenate([np.zeros(0), *words.in_slices(texts, total)])
         return pa.array(1 / (1 + np.exp(-np.clip(model.bias + sums, -40, 40))))

@@ -107,6 +107,12 @@ def test_equal_sources_weigh_the_same_however_many_there_are(spark):
             assert len(text) == 60 and all(abs(own - stop * block_size / 60) < block_size + 1000 for own in text)
 
 
+def test_a_tiny_corpus_is_not_repeated_to_fill_blocks(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("string").alias("source"), F.lit(10).alias("size"))
+    mixed = mixing.mix(docs, F.col("size"))
+    assert mixed.select("doc_id").distinct().count() == 50 and mixed.count() < 60
+
+
 def test_runs_place_pieces_as_best_fit_one_at_a_time():
     random = np.random.default_rng(5)
     for _ in range(100):

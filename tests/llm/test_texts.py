@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -220,3 +221,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark, data_dir):
     assert asked.agg(F.avg((F.col("lang") == F.col("p.lang_pred")).cast("int"))).first()[0] >= 0.95
     odd = spark.createDataFrame([(None,), ("",), ("12 34 !",)], "text string")
     assert {row[0]["lang_pred"] for row in odd.select(language.predicted_language(model, F.col("text"))).collect()} == {"und"}
+
+
+def test_without_labelled_texts_no_language_is_known(odd):
+    model = language.train_language_model(odd.limit(0))
+    assert {tuple(r[0]) for r in odd.select(language.predicted_language(model, F.col("text"))).collect()} == {("und", 0.0)}
+
+
+def test_long_lists_of_numbers_are_searched_in_time():
+    text = " ".join(f"{200 + n % 700} 555 {n % 9000 + 1000}" for n in range(50_000)) + " +1 555 010 9999, last"
+    began = time.process_time()
+    spans = personal_data.candidates(text)
+    assert time.process_time() - began < 20
+    assert sum(not span[3] for span in spans) == 50_000 and sum(span[3] for span in spans) == 1
+    assert all(one[2] <= two[1] for one, two in zip(sorted(spans, key=lambda s: s[1]), sorted(spans, key=lambda s: s[1])[1:]))
