@@ -45,6 +45,11 @@ def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables[coordinates]
 
 
+def _forget_permutations() -> None:
+    """Idle Python workers would keep them."""
+    _tables.clear()
+
+
 def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """MinHash coordinates of a non-empty set of shingle hashes."""
     scatter, shifts = _permutations(coordinates)
@@ -80,6 +85,7 @@ def _class(text: Column, width: int) -> Column:
     @F.arrow_udf("long")
     def named(texts: pa.Array) -> pa.Array:
         parts = words.in_slices(texts, lambda part: [set_hash(own) for own in words.shingle_sets(part, width)])
+        words.give_back()
         return pa.array([own for part in parts for own in part], pa.int64())
 
     return named(text)
@@ -96,10 +102,10 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
                     pa.array([set_hash(own) for own in sets], pa.int64()),
                     words.ragged([band_values(own, bands, rows) for own in sets], pa.int64()),
                 ], names=["doc_id", "n_shingles", "class", "bands"])
-        _tables.clear()  # idle Python workers keep their memory
+        _forget_permutations()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, class long, bands array<long>")
+        words.returning_memory(sign), "doc_id long, n_shingles long, class long, bands array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -121,7 +127,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         wanted.select(F.col("least_id").alias("doc_id"), "class"), "doc_id")
     unnamed = (docs.where("doc_id is null").select(_class(F.col("text"), width).alias("class"), "text")
                .join(wanted.where("least_id is null").select("class"), "class").dropDuplicates(["class"]))
-    return (texts.select("class", "text").union(unnamed.select("class", "text")).mapInArrow(build, "class long, shingles array<long>")
+    return (texts.select("class", "text").union(unnamed.select("class", "text")).mapInArrow(words.returning_memory(build), "class long, shingles array<long>")
             .dropDuplicates(["class"]))
 
 

@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, place: s
         # Made anew in each task, so that idle Python workers hold no vocabulary.
         encoder = WordEncoder(tokenizer)
         for whole in batches:
-            for batch in words.slices(whole, "text", 2 << 20):
+            for batch in words.slices(whole, "text", 1 << 20):
                 stream, bounds = encoder.encode(batch.column("text"), END_OF_TEXT)
                 counts = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(len(counts)), counts)
@@ -66,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, place: s
 
     prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text", *(F.col(name).cast("long") for name in carried)).mapInArrow(
-        cut, ", ".join(["doc_id long, piece int, start long, length long, ids_crc32 long", *(f"{name} long" for name in carried)]))
+        words.returning_memory(cut), ", ".join(["doc_id long, piece int, start long, length long, ids_crc32 long", *(f"{name} long" for name in carried)]))
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

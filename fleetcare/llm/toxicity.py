@@ -137,7 +137,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 12
               .where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     read = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-            .select("toxic", "text").mapInArrow(_read_labelled(identity_terms),
+            .select("toxic", "text").mapInArrow(words.returning_memory(_read_labelled(identity_terms)),
                     "toxic int, features array<int>, gone array<int>, come array<int>").checkpoint())
     total = read.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not total["n"]:
@@ -174,6 +174,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
             return np.bincount(keys // len(known), weights[keys % len(known)], len(part))
 
         sums = np.concatenate([np.zeros(0), *words.in_slices(texts, total)])
+        words.give_back()
         return pa.array(1 / (1 + np.exp(-np.clip(model.bias + sums, -40, 40))))
 
     return score(text)

@@ -7,6 +7,7 @@ shingles share a hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,27 @@ _LOWER_CODES[65:91] = _CODES[97:123]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def returning_memory(work):
+    """Let a function of Arrow batches give freed memory back to the system when its task ends.
+
+    Python workers live on for later tasks and would keep it, one beside the other.
+    """
+    def step(batches):
+        yield from work(batches)
+        give_back()
+
+    return step
+
+
+def give_back() -> None:
+    """Drop this module's tables and return all freed memory."""
+    _powers.update(up=np.ones(1, np.uint64), down=np.ones(1, np.uint64))
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     out = values ^ (values >> np.uint64(30))
