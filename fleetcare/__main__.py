@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fleetcare.plans import changes, ingest, model, reports, streams, trends, upkeep, views
+from fleetcare.plans import changes, forecasts, ingest, model, reports, streams, trends, upkeep, views
 from fleetcare.session import build_session
 
-MODULES = (views, reports, trends, model, changes, ingest, upkeep, streams)
+MODULES = (views, reports, trends, forecasts, model, changes, ingest, upkeep, streams)
 
 
 def jobs() -> dict:
