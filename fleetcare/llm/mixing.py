@@ -2,68 +2,58 @@
 
 Each source is read as one stream, over and over, and the stream is cut into blocks of equal
 size: a long document fills several blocks, and a short source comes several times in one.  A
-source with a share of `a` blocks in a
-cycle of `n` gives its i-th block (from 0) a release time floor(i * n / a) and a deadline
-ceil((i + 1) * n / a), and each slot takes the released block with the earliest deadline.
-Every block then keeps its window, so at any point of the mixture each source is less than
-one block from its target.  Windows repeat with the cycle: one cycle is scheduled, and all
-blocks find their slots from it by a join.
+source of weight `w` (of 1 for all together) gives its i-th block (from 0) a release time
+floor(i / w) and a deadline ceil((i + 1) / w), and each slot takes the released block with the
+earliest deadline.  Every block then keeps its window, so at any point of the mixture each
+source is less than one block from its target.  Only blocks are scheduled, and their number is
+bounded; all rows find their slots by a join.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcare.llm.runtime import prepare
 
-CYCLE = 10_000
 POOLED = "(other sources)"
 # Sources of fewer blocks share slots: filling up a last block of their own would add too much.
 OWN_BLOCKS = 8
 # A corpus has at least so many blocks, or small ones would be read again and again to fill one.
 LEAST_BLOCKS = 100
+# A larger corpus has larger blocks, so that its schedule stays small.
+MOST_BLOCKS = 250_000
+# Up to this many slots are sent to all tasks; more are joined.
+SENT_SLOTS = 2_000_000
 # Up to this many sources are sent to all tasks; more are joined.
 SENT_SOURCES = 200_000
 
 
-def cycle_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one cycle of sum(shares) slots, earliest deadline first."""
-    cycle, slots = sum(shares.values()), {name: [] for name in shares}
-    coming = [(0, -(-cycle // share), name, 0) for name, share in shares.items() if share]
+def schedule(weights: dict[str, float], end: int) -> dict[str, list[int]]:
+    """Slots of each source's blocks among the first `end`, earliest deadline first."""
+    # Whole numbers that sum to 2**40, so that shares such as a half stay exact.
+    unit = sum(weights.values()) / 2**40
+    whole = {name: max(1, int(weight / unit)) for name, weight in weights.items()}
+    behind = sorted(weights, key=lambda name: (whole[name] - weights[name] / unit, name))
+    for name in behind[:max(0, 2**40 - sum(whole.values()))]:
+        whole[name] += 1
+    total, slots = sum(whole.values()), {name: [] for name in weights}
+    window = lambda name, at: (at * total // whole[name], -(-(at + 1) * total // whole[name]), name)
+    coming, ready = [window(name, 0) for name in weights], []
     heapq.heapify(coming)
-    ready: list[tuple[int, str, int]] = []
-    for slot in range(cycle):
+    for slot in range(end):
         while coming and coming[0][0] <= slot:
-            _, deadline, name, at = heapq.heappop(coming)
-            heapq.heappush(ready, (deadline, name, at))
-        _, name, at = heapq.heappop(ready)
+            heapq.heappush(ready, heapq.heappop(coming)[1:])
+        _, name = heapq.heappop(ready)
         slots[name].append(slot)
-        if at + 1 < shares[name]:
-            heapq.heappush(coming, ((at + 1) * cycle // shares[name], -(-(at + 2) * cycle // shares[name]), name, at + 1))
+        heapq.heappush(coming, window(name, len(slots[name])))
     return slots
 
 
-def whole_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as whole numbers of blocks in a cycle, by largest remainder, at least one each."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} weights don't fit a cycle of {cycle} blocks")
-    total = sum(weights.values())
-    ideal = {name: max(1.0, weight * cycle / total) for name, weight in weights.items()}
-    spare = cycle - len(ideal)
-    scale = spare / max(1e-12, sum(value - 1 for value in ideal.values())) if spare else 0.0
-    ideal = {name: 1 + (value - 1) * scale for name, value in ideal.items()}
-    if all(value == 1 for value in ideal.values()):
-        return {name: 1 for name in ideal}
-    shares = {name: int(value) for name, value in ideal.items()}
-    behind = sorted(ideal, key=lambda name: (shares[name] - ideal[name], name))
-    for name in behind[:cycle - sum(shares.values())]:
-        shares[name] += 1
-    return shares
-
-
 def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None, power: float = 0.7,
         block_size: int = 200_000, most_sources: int = 1000) -> DataFrame:
     """Order documents so that every stretch of the mixture holds the sources in their target weights.
@@ -80,8 +70,8 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     been read through, and sources read through before are read again.  The columns added are
     mix_slot (position of the block that the row starts in), mix_epoch (0 for the first
     reading) and mix_source.  A row longer than a block also fills its source's next slots,
-    where no other row starts.  A block is `block_size` or a hundredth of the corpus, whichever is
-    less.  A null source is the source "".  Rows of one slot are in no set
+    where no other row starts.  A block is `block_size`, but no less than a
+    250,000th of the corpus and no more than a hundredth.  A null source is the source "".  Rows of one slot are in no set
     order.
     """
     spark = docs.sparkSession
@@ -89,7 +79,8 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     named = docs.withColumns({"_source": F.coalesce("source", F.lit("")),
                               "_size": F.coalesce(size, F.lit(0)).cast("long") + 1})
     sizes = named.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("size")).checkpoint()
-    block_size = max(1, min(block_size, (sizes.agg(F.sum("size")).first()[0] or 0) // LEAST_BLOCKS))
+    volume = sizes.agg(F.sum("size")).first()[0] or 0
+    block_size = max(1, min(max(block_size, volume // MOST_BLOCKS), volume // LEAST_BLOCKS))
     if weights is None:
         large = sizes.where((F.col("size") >= OWN_BLOCKS * block_size) & (F.col("source") != POOLED))
         own = [row["source"] for row in large.orderBy(F.desc("size"), "source").limit(most_sources).collect()]
@@ -100,33 +91,41 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
     weighed = sizes.withColumns({"mix_source": stream, "weight": weight})
     # A source's stream is stretched by its pace to the length of the stream it shares.  Sources
     # that share one start at different places, so that their first documents don't meet.
-    together = weighed.groupBy("mix_source").agg(F.sum("weight").alias("together"))
+    together = weighed.groupBy("mix_source").agg(F.sum("weight").alias("_together"))
     known = weighed.join(F.broadcast(together), "mix_source").select(
-        F.col("source").alias("_source"), "mix_source", F.col("size").alias("_volume"), "together",
-        (F.col("together") / F.col("weight")).alias("_pace"),
+        F.col("source").alias("_source"), "mix_source", F.col("size").alias("_volume"), "_together",
+        (F.col("_together") / F.col("weight")).alias("_pace"),
         F.when(F.col("mix_source") == POOLED, F.pmod(F.xxhash64("source"), "size")).otherwise(0).alias("_skipped")).checkpoint()
     streams = known.groupBy("mix_source").agg(
-        F.first("together").alias("weight"), F.sum("_volume").alias("size"), F.count("*").alias("sources"),
-        F.max(F.ceil(F.col("_volume") * F.col("_pace") / block_size)).alias("blocks")).collect()
-    blocks = {row["mix_source"]: row["blocks"] for row in streams}
-    if not blocks:
+        F.first("_together").alias("weight"), F.sum("_volume").alias("size"), F.count("*").alias("sources"),
+        F.max(F.col("_volume") * F.col("_pace")).alias("length")).collect()
+    lengths = {row["mix_source"]: row["length"] for row in streams}
+    if not lengths:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_epoch": F.lit(0).cast("long"),
                                  "mix_source": F.lit("")})
     if weights is None:
         weights = {row["mix_source"]: row["weight"] for row in streams}
-    elif POOLED in blocks and POOLED not in weights:
+    elif POOLED in lengths and POOLED not in weights:
         volume = {row["mix_source"]: row["size"] for row in streams}
         named_volume = sum(volume.values()) - volume[POOLED]
         weights = weights | {POOLED: sum(weights.values()) * volume[POOLED] / max(1, named_volume)}
-    shares = whole_shares({name: weight for name, weight in weights.items() if name in blocks})
-    slots, cycle = cycle_slots(shares), sum(shares.values())
-    end = max((count - 1) // shares[name] * cycle + slots[name][(count - 1) % shares[name]] + 1
-              for name, count in blocks.items())
-    plan = [(name, shares[name], end // cycle * shares[name] + sum(slot < end % cycle for slot in slots[name]))
-            for name in blocks]
-    sources = spark.createDataFrame(plan, "mix_source string, _share long, _shown long")
-    places = spark.createDataFrame([(name, at, slot) for name, own in slots.items() for at, slot in enumerate(own)],
-                                   "mix_source string, _turn long, _place long")
+    unit = sum(weights[name] for name in lengths)
+    shares = {name: weights[name] / unit for name in lengths}
+    end = math.ceil(max(length / shares[name] for name, length in lengths.items()) / block_size)
+    slots = schedule(shares, end)
+    # What a source still lacks then is less than a block.
+    for name in sorted(name for name, own in slots.items() if len(own) * block_size < lengths[name]):
+        slots[name].append(end)
+        end += 1
+    # A source's last block ends where its share does, or where it has been read through.
+    sources = spark.createDataFrame(
+        [(name, len(own), float(min(len(own) * block_size, max(lengths[name], shares[name] * end * block_size))))
+         for name, own in slots.items()], "mix_source string, _shown long, _length double")
+    places = spark.createDataFrame(pa.table({
+        "mix_source": pa.array([name for name, own in slots.items() for _ in own], pa.string()),
+        "_block": pa.array([at for own in slots.values() for at in range(len(own))], pa.int64()),
+        "mix_slot": pa.array([slot for own in slots.values() for slot in own], pa.int64())}))
+    places = F.broadcast(places) if sum(map(len, slots.values())) <= SENT_SLOTS else places
 
     # Rows find their position within parts of a source of about 32 blocks each, so a source of
     # any size is spread over many tasks.
@@ -142,11 +141,9 @@ def mix(docs: DataFrame, size: Column, weights: dict[str, float] | None = None,
         "_start", F.pmod(F.col("_ahead") + F.col("_within") - F.col("_skipped"), "_volume"))
 
     # Readings follow each other without a gap, and a row goes to the block that it starts in.
-    last = F.ceil((F.col("_shown") * block_size / F.col("_pace") - F.col("_start")) / F.col("_volume")) - 1
+    last = F.ceil((F.col("_length") / F.col("_pace") - F.col("_start")) / F.col("_volume")) - 1
     block = F.floor((F.col("mix_epoch") * F.col("_volume") + F.col("_start")) * F.col("_pace") / block_size)
     return (placed.join(F.broadcast(sources), "mix_source")
             .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(0)))))
-            .withColumn("_block", F.least(block, F.col("_shown") - 1)).withColumn("_turn", F.col("_block") % F.col("_share"))
-            .join(F.broadcast(places), ["mix_source", "_turn"])
-            .withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * cycle + F.col("_place"))
+            .withColumn("_block", F.least(block, F.col("_shown") - 1)).join(places, ["mix_source", "_block"])
             .select(*docs.columns, "mix_slot", "mix_epoch", "mix_source"))

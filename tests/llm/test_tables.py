@@ -59,13 +59,13 @@ def test_archives_round_trip(spark, scratch_dir):
 
 
 def test_each_source_stays_within_one_block_of_its_weight():
-    shares = mixing.whole_shares({"a": 0.5, "b": 0.31, "c": 0.1899, "d": 0.0001}, 1000)
-    assert sum(shares.values()) == 1000 and min(shares.values()) >= 1
-    slots, done = mixing.cycle_slots(shares), collections.Counter()
+    weights = {"a": 0.5, "b": 0.31, "c": 0.1 + 1 / 30_011, "d": 0.0899, "e": 0.0001 - 1 / 30_011}
+    slots, done = mixing.schedule(weights, 40_000), collections.Counter()
     order = {slot: name for name, own in slots.items() for slot in own}
-    for slot in range(1000):
+    assert sorted(order) == list(range(40_000))
+    for slot in range(40_000):
         done[order[slot]] += 1
-        assert all(abs(done[name] - share * (slot + 1) / 1000) < 1 for name, share in shares.items())
+        assert all(abs(done[name] - weight * (slot + 1)) < 1 for name, weight in weights.items())
 
 
 def test_mixture_holds_every_document_and_the_weights(spark):
@@ -108,7 +108,7 @@ def test_equal_sources_weigh_the_same_however_many_there_are(spark):
 
 
 def test_a_tiny_corpus_is_not_repeated_to_fill_blocks(spark):
-    docs = spark.range(50).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("string").alias("source"), F.lit(10).alias("size"))
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("string").alias("source"), F.lit(10).alias("size"), F.lit(1).alias("together"))
     mixed = mixing.mix(docs, F.col("size"))
     assert mixed.select("doc_id").distinct().count() == 50 and mixed.count() < 60
 
