@@ -74,7 +74,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Spans of personal data in every document; counts and checksum cover the strict ones."""
+    """Spans of personal data in every document; counts and checksum cover the strict ones, which secrets never are."""
     docs = table(spark, folder, "documents")
     found = docs.select("doc_id", pd.personal_data(pd.train_span_model(docs), F.col("text")).alias("found"))
     strict = F.filter("found", lambda span: span["strict"])
@@ -83,7 +83,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         ":", F.element_at(kinds, span["kind"] + 1), span["start"].cast("string"), span["end"].cast("string"))))
     count = lambda kind: F.size(F.filter("strict", lambda span: span["kind"] == kind)).cast("long")
     return found.withColumn("strict", strict).select(
-        "doc_id", *(count(at).alias(f"n_{kind}") for at, kind in enumerate(pd.KINDS)),
+        "doc_id", *(count(at).alias(f"n_{kind}") for at, kind in enumerate(pd.KINDS) if kind != "secret"),
         F.sha2(line(F.col("strict")), 256).alias("base_sha256"), line(F.col("found")).alias("spans"))
 
 

@@ -2,7 +2,7 @@
 
 Spans that fit the strict form of their kind always count.  Looser candidates (a phone number
 without its country code, an address written with "(at)", a short card number, an address of
-IP version 6) are judged by what three labelers say of them: the form (checksums, ranges), a
+IP version 6, a long run of letters and digits that may be a secret such as a password or key) are judged by what three labelers say of them: the form (checksums, ranges), a
 gazetteer (card issuers, country codes, top-level domains) and the context (cue words before
 the span).  Expectation-maximisation over the votes of all candidates in the corpus
 estimates how far each labeler can be trusted; its soft labels train the span classifier, a
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.llm.runtime import prepare
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match of these two always ends where its run of digits does, so starting inside a run
 # of digits is of no use.
@@ -35,6 +35,9 @@ LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 LOOSE_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])")
 LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+")
 LOOSE_IP = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])")
+LOOSE_SECRET = re.compile(r"(?<![\w/+.-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{16,}+={0,2}+(?!\w|\.\w|@)")
+# Beginnings of keys that well-known services give out.
+SECRET_STARTS = ("AKIA", "AIza", "eyJ", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 TOP_DOMAINS = frozenset("com org net edu gov int io info biz de fr es uk it nl eu ch at be pl us ca".split())
 COUNTRY_CODES = ("1", "30", "31", "32", "33", "34", "39", "41", "43", "44", "48", "49", "52", "55", "61", "81", "86", "91")
 CARD_ISSUERS = ("34", "35", "36", "37", "38", "4", "51", "52", "53", "54", "55", "60", "62", "65")
@@ -43,8 +46,9 @@ CUES = {
     "ip": re.compile(r"\bip\b|address|host|server|adresse|login", re.I),
     "card": re.compile(r"card|visa|credit|payment|karte|carte|tarjeta", re.I),
     "phone": re.compile(r"phone|\btel|call|mobile|fax|telefon|teléfono|téléphone|handy", re.I),
+    "secret": re.compile(r"token|secret|passw|pwd|credential|bearer|api.?key|access.?key|private.?key", re.I),
 }
-AGAINST = re.compile(r"version|isbn|order|invoice|serial|total|page|figure|section|release", re.I)
+AGAINST = re.compile(r"version|isbn|order|invoice|serial|total|page|figure|section|release|commit|checksum|digest", re.I)
 SPANS = "array<struct<kind: int, start: int, end: int, strict: boolean, votes: int>>"
 
 
@@ -73,13 +77,16 @@ def _votes(kind: int, text: str, start: int, end: int, strict: bool) -> int:
     digits = "".join(char for char in span if "0" <= char <= "9")
     name, before = KINDS[kind], text[max(0, start - 40):start]
     if name == "email":
-        form, listed = 1, span.rsplit(".", 1)[-1].strip(")] ").lower() in TOP_DOMAINS
+        form, listed = 2, span.rsplit(".", 1)[-1].strip(")] ").lower() in TOP_DOMAINS
     elif name == "ip":
         form, listed = 2 if ":" in span or not span.startswith("0") else 0, False
     elif name == "card":
         form, listed = 2 if luhn(digits) else 0, digits.startswith(CARD_ISSUERS)
+    elif name == "secret":
+        # Keys use many characters; identifiers and separators few.
+        form, listed = 2 if len(set(span)) >= 10 and len(digits) >= 4 else 0, span.startswith(SECRET_STARTS)
     else:
-        form, listed = 1 if 8 <= len(digits) <= 15 else 0, span[0] == "+" and digits.startswith(COUNTRY_CODES)
+        form, listed = 2 if 10 <= len(digits) <= 15 else 1 if len(digits) >= 8 else 0, span[0] == "+" and digits.startswith(COUNTRY_CODES)
     context = 2 if CUES[name].search(before) else 0 if AGAINST.search(before) else 1
     return ((kind * 2 + strict) * 3 + form) * 9 + (2 if listed else 1) * 3 + context
 
@@ -87,7 +94,7 @@ def _votes(kind: int, text: str, start: int, end: int, strict: bool) -> int:
 def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
     """(kind, start, end, strict, votes) of a text in code points, by kind and start."""
     strict: list[tuple[int, int, int]] = [(0, *span) for span in _emails(text)]
-    loose: list[tuple[int, int, int]] = []
+    loose = [(4, *found.span()) for found in LOOSE_SECRET.finditer(text)]
     for found in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found[0].split(".")):
             strict.append((1, *found.span()))
@@ -110,7 +117,8 @@ def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
     spans, done = [(kind, start, end, True) for kind, start, end in strict], 0
     for kind, start, end in sorted(loose, key=lambda span: span[1]):
         # Free of the loose spans before it, and of all strict ones that begin before its end.
-        if start >= max(done, reached[bisect_left(begins, end)]):
+        # Only a secret may hold one, such as sixteen digits that happen to pass for a card.
+        if start >= done and (kind == 4 or start >= reached[bisect_left(begins, end)]):
             done = end
             spans.append((kind, start, end, False))
     return [(*span, _votes(*(span[0], text, *span[1:]))) for span in sorted(spans)]
@@ -123,15 +131,21 @@ class SpanModel:
 
 
 def _aggregate(codes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Chance that candidates with each code are personal data, by expectation-maximisation."""
+    """Chance that candidates with each code are personal data, by expectation-maximisation.
+
+    Labelers are taken to be better than chance: a vote at least doubles the odds for what it
+    says, and silence says nothing.  Three in ten candidates are taken for personal data before
+    any vote, so one vote alone is not enough unless the corpus shows that it can be trusted.
+    """
     votes = np.stack([codes // 27 % 2 + 1, codes // 9 % 3, codes // 3 % 3, codes % 3], axis=1)
     chance = np.clip((votes - 1).sum(axis=1) * 0.25 + 0.4, 0.05, 0.95)
     for _ in range(rounds):
-        odds = np.full(len(codes), np.log((counts @ chance + 1) / (counts @ (1 - chance) + 1)))
+        odds = np.full(len(codes), np.log(0.3 / 0.7))
         for labeler in range(votes.shape[1]):
             yes = np.bincount(votes[:, labeler], counts * chance, 3) + 1
             no = np.bincount(votes[:, labeler], counts * (1 - chance), 3) + 1
-            odds += np.log(yes / yes.sum() / (no / no.sum()))[votes[:, labeler]]
+            against, _, in_favour = np.log(yes / yes.sum() / (no / no.sum()))
+            odds += np.array([min(against, -np.log(2)), 0, max(in_favour, np.log(2))])[votes[:, labeler]]
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
@@ -150,7 +164,7 @@ def _classifier(codes: np.ndarray, counts: np.ndarray, chance: np.ndarray) -> np
 
 def _traits(codes: np.ndarray) -> np.ndarray:
     parts = [codes // 54, codes // 9 % 3, codes // 3 % 3, codes % 3]
-    return np.concatenate([np.eye(size)[part] for part, size in zip(parts, (4, 3, 3, 3))], axis=1)
+    return np.concatenate([np.eye(size)[part] for part, size in zip(parts, (len(KINDS), 3, 3, 3))], axis=1)
 
 
 def _found(texts: pa.Array, accepted: frozenset[int] | None) -> list[list[tuple]]:

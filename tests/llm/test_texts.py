@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetcare.llm import (fingerprints, language, near_duplicates, packing, personal_data, repeated_passages, tokens,
+from fleetcare.llm import (fingerprints, jobs, language, near_duplicates, packing, personal_data, repeated_passages, tokens,
                            toxicity, words)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,6 +197,45 @@ def test_personal_data_keeps_strict_spans_and_masks(odd):
     assert personal_data.train_span_model(odd.limit(0)).accepted == frozenset()
 
 
+def test_votes_tell_secrets_from_other_long_names(spark):
+    # Made up for the test: none of these keys was ever in use.
+    key = lambda n: hashlib.sha1(str(n).encode()).hexdigest()
+    texts = ([f'some words and token = "{key(n)}" follow' for n in range(60)] + [f"see commit {key(n)} of it" for n in range(60, 120)]
+             + ["a_long_name_with_1_digit_in_it here", "password=" + key(1) + ".", "call 555 010 9999 or +1 555 010 9999", None, ""])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = personal_data.train_span_model(docs)
+    masked = dict(docs.select("doc_id", personal_data.masked(model, F.col("text"))).collect())
+    assert all(masked[n] == 'some words and token = "[secret]" follow' for n in range(60))
+    assert all(masked[n] == texts[n] for n in range(60, 121)) and masked[121] == "password=[secret]."
+    assert masked[123] is None and masked[124] == ""
+
+
+BASE = {  # The strict forms as plain patterns.
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def plain_spans(text):
+    for kind, pattern in BASE.items():
+        for found in re.finditer(pattern, text or ""):
+            digits = re.sub("[^0-9]", "", found[0])
+            doubled = sum(int(d) if at % 2 == 0 else sum(map(int, str(2 * int(d)))) for at, d in enumerate(reversed(digits)))
+            if {"email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in found[0].split(".")),
+                    "card": 16 <= len(digits) <= 19 and doubled % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]:
+                yield f"{kind}:{found.start()}:{found.end()}"
+
+
+def test_strict_spans_of_the_job_equal_plain_patterns(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {row["doc_id"]: row for row in jobs.document_personal_data(spark, folder).collect()}
+    for row in spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text").collect():
+        spans, own = list(plain_spans(row["text"])), got[row["doc_id"]]
+        assert own["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [own[f"n_{kind}"] for kind in BASE] == [sum(span.startswith(kind) for span in spans) for kind in BASE]
+        assert set(spans) <= set(own["spans"].split(","))
+        assert own["spans"].count("secret:") == len(re.findall(r'token = "[0-9a-f]{40}"', row["text"] or "", re.I))
+
+
 def test_toxicity_learns_words_not_mentions_of_groups(spark):
     # Made up: the insult decides the label, and one group is only named in insulting texts.
     rows = [(n, f"{'you nasty' if n % 2 else 'hello dear'} {'women' if n % 2 else 'all'} number{n} here", n % 2)
