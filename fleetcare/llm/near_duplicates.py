@@ -193,7 +193,8 @@ def _compare(percent: int):
     """Confirm the listed pairs of a cell on their whole sets."""
     def confirm(cell: pa.Table) -> pa.Table:
         ids, partners = cell.column("class").to_pylist(), cell.column("partners").to_pylist()
-        sets = dict(zip(ids, (np.asarray(own.values) for own in cell.column("shingles"))))
+        # Sets are stored as signed numbers but sorted as unsigned ones, and are searched by that order.
+        sets = dict(zip(ids, (np.asarray(own.values).view(np.uint64) for own in cell.column("shingles"))))
         order = {name: at for at, name in enumerate(sets)}
         flat = np.concatenate(list(sets.values()))
         bounds = np.cumsum([0, *(len(own) for own in sets.values())])

@@ -8,6 +8,7 @@ import os
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def test_near_duplicates_equal_all_pairs(small, monkeypatch, cells):
         assert (own["n_shingles"], own["component_id"], own["kept"]) == (size, least[top], row["doc_id"] == least[top])
 
 
+def test_near_copies_within_a_large_group_are_linked():
+    # Made up for the test: 60 stretches of one row of words, each 20 words further on.
+    texts = [" ".join(f"w{at}" for at in range(20 * own, 20 * own + 300)) for own in range(60)]
+    sets = words.shingle_sets(pa.array(texts), 2)
+    cell = pa.table({"class": list(range(60)), "partners": pa.array([list(range(own)) for own in range(60)], pa.list_(pa.int64())),
+                     "shingles": words.ragged([own.view(np.int64) for own in sets], pa.int64())})
+    found = near_duplicates._compare(80)(cell).to_pydict()
+    assert sorted(zip(found["a"], found["b"])) == [(own, own + 1) for own in range(59)]
+
+
 def test_near_duplicates_of_odd_rows(odd):
     got = sorted(((row["doc_id"] or 0, row["component_id"]) for row in near_duplicates.near_duplicates(odd).collect()),
                  key=str)
