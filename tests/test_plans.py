@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetcare.functions.rules import parse_number
 from fleetcare.operators import reports as R
 from fleetcare.operators import validation as VAL
 from fleetcare.operators import views as V
@@ -51,3 +52,8 @@ def test_running_state_windows_are_split_into_blocks(t):
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("_blk" in line or "equipment_id" in line for line in windows)
     assert all("_blk" in line for line in windows if "unboundedpreceding, currentrow" in line)
+
+
+def test_a_raw_number_is_parsed_once(t):
+    text = plan(t["reading_batches"].select(parse_number("temperature").alias("n")))
+    assert text.count("try_cast(") == 1
