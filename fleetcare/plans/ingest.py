@@ -25,6 +25,8 @@ def ingest_readings(spark: SparkSession, source: str, as_of=None, model_path: st
     accepted, rejected = VAL.split_accepted(checked)
     write_parquet(rejected.select("seq", "raw_equipment_id", "error", "received_at"), f"{folder}/quarantine")
     prediction_base = F.coalesce(t["predictions"].agg(F.max("id")).scalar(), F.lit(0))
+    # Only the quarantine needs these columns.
+    accepted = accepted.drop("error", "raw_equipment_id", "received_at")
     scored = write_and_reload(score_accepted(model, accepted, prediction_base), f"{folder}/scored")
     preds = new_predictions(scored)
     write_parquet(preds, f"{folder}/predictions_appended")

@@ -57,3 +57,9 @@ def test_running_state_windows_are_split_into_blocks(t):
 def test_a_raw_number_is_parsed_once(t):
     text = plan(t["reading_batches"].select(parse_number("temperature").alias("n")))
     assert text.count("try_cast(") == 1
+
+
+def test_raw_numbers_are_checked_before_the_assets_are_joined(t):
+    checked = VAL.validate_readings(t["reading_batches"], t["equipment"])
+    above, below = checked._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")
+    assert "Temperature is required" in below and "Temperature is required" not in above
