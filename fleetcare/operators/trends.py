unusual_readings: compare readings in one window, except those of busy assets

Symptom: Comparing 1.5 million readings (0.03 GB) with their assets' earlier ones shuffled 204 MB.
Evidence: Readings were summarised by asset and day, but most assets have hardly more readings than days, so the summaries were larger than the readings. They were shuffled twice (83 and 62 MB), then joined back to the readings (59 MB).
Fix: The readings of an asset now go to one task once and are compared there by window functions. Assets with more than 10,000 readings, at most the 10,000 busiest, are still summarised by day, so a busy asset stays spread over many tasks. Only that short list is broadcast.
Effect: at 1 GB of input CPU 567 -> 332 s, shuffle 2.05 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2892 -> 946 s, shuffle 12.30 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 4.18 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 480 -> 281 s, shuffle 1.75 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.69 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -2,7 +2,8 @@
 drift of the model's inputs, and risks nobody attends to.
 
 An asset may hold a tenth of all rows.  Its rows are first summarised by day, which combines
-map-side, and only those few summaries per asset are put in order.
+map-side, and only those few summaries per asset are put in order.  Unusual readings do so for
+busy assets only: others have about as many days as readings, so summaries would save nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from fleetcare.schema import CONDITIONS
 from fleetcare.session import as_clock
 
 MEASURES = ("temperature", "vibration", "voltage")
+# Assets with more readings than this are summarised by day before their readings are compared,
+# up to so many assets, the busiest first.
+BUSY_READINGS = 10_000
+BUSY_ASSETS = 10_000
 # Alert severities, worst first.
 SEVERITIES = ("critical", "high", "medium", "low")
 NUMBER_FEATURES = ("temperature", "vibration", "voltage", "operating_hours")
@@ -49,6 +54,46 @@ def _merged(measure: str, count: Column, least: int) -> list[Column]:
             F.when(enough, F.when(equal, 0.0).otherwise(F.sqrt(squares / (count - 1)))).alias(f"{measure}_spread")]
 
 
+def _compared_by_day(rows: DataFrame, days: int, least: int) -> DataFrame:
+    """Readings with their baselines, merged from day summaries; no task gets all readings of an asset."""
+    daily = rows.groupBy("equipment_id", "day").agg(F.count(F.lit(1)).alias("n"), *map(_day_summary, MEASURES))
+    # At most `days` summaries are before any day.
+    before = Window.partitionBy("equipment_id").orderBy("day").rangeBetween(-days, -1)
+    count = F.col("baseline_count")
+    baselines = (daily.select("equipment_id", "day", F.collect_list(F.struct("n", *MEASURES)).over(before).alias("days"))
+                 .withColumn("baseline_count", F.aggregate("days", F.lit(0).cast("long"), lambda sum_, day: sum_ + day["n"]))
+                 .select("equipment_id", "day", "baseline_count", *(c for m in MEASURES for c in _merged(m, count, least))))
+    return rows.join(baselines, ["equipment_id", "day"])
+
+
+def _compared_by_reading(rows: DataFrame, days: int, least: int) -> DataFrame:
+    """Readings with their baselines, each asset in one task: its readings are shuffled once and joined to nothing.
+
+    A missing value counts as the mean of its day, and totals are summed day by day, as with day summaries.
+    """
+    in_order = Window.partitionBy("equipment_id").orderBy("day")
+    today, before = in_order.rangeBetween(0, 0), in_order.rangeBetween(-days, -1)
+    new_day = ~F.lag("day").over(in_order).eqNullSafe(F.col("day"))
+    dated = rows.where(F.col("equipment_id").isNotNull() & F.col("day").isNotNull())
+    filled = dated.withColumns({"_n": F.count(F.lit(1)).over(today), "_new_day": new_day} | {
+        f"_{m}_today": F.avg(m).over(today) for m in MEASURES})
+    found = {"baseline_count": F.count(F.lit(1)).over(before)}
+    for measure in MEASURES:
+        today_mean = F.col(f"_{measure}_today")
+        value = F.coalesce(measure, today_mean)
+        found |= {f"_{measure}_known": F.count(value).over(before), f"_{measure}_low": F.min(value).over(before),
+                  f"_{measure}_high": F.max(value).over(before), f"_{measure}_deviation": F.stddev_samp(value).over(before),
+                  f"_{measure}_total": F.sum(F.when(F.col("_new_day"), F.col("_n") * today_mean)).over(before)}
+    count = F.col("baseline_count")
+
+    def baseline(measure: str) -> list[Column]:
+        known, low, high, deviation, total = (F.col(f"_{measure}_{name}") for name in ("known", "low", "high", "deviation", "total"))
+        either = lambda if_equal, otherwise: F.when(count >= least, F.when(low == high, if_equal).when(known == count, otherwise))
+        return [either(low, total / count).alias(f"{measure}_mean"), either(F.lit(0.0), deviation).alias(f"{measure}_spread")]
+
+    return filled.withColumns(found).select(*rows.columns, "baseline_count", *(c for m in MEASURES for c in baseline(m)))
+
+
 def unusual_readings(predictions: DataFrame, days: int = 30, least: int = 10, spreads: float = 3.0) -> DataFrame:
     """Compare each reading with its own asset's readings of the `days` days before its day.
 
@@ -58,18 +103,16 @@ def unusual_readings(predictions: DataFrame, days: int = 30, least: int = 10, sp
     never unusual.
     """
     rows = predictions.select("id", "equipment_id", *MEASURES, day_number("created_at").alias("day"))
-    daily = rows.groupBy("equipment_id", "day").agg(F.count(F.lit(1)).alias("n"), *map(_day_summary, MEASURES))
-    # At most `days` summaries are before any day.
-    before = Window.partitionBy("equipment_id").orderBy("day").rangeBetween(-days, -1)
-    count = F.col("baseline_count")
-    baselines = (daily.select("equipment_id", "day", F.collect_list(F.struct("n", *MEASURES)).over(before).alias("days"))
-                 .withColumn("baseline_count", F.aggregate("days", F.lit(0).cast("long"), lambda sum_, day: sum_ + day["n"]))
-                 .select("equipment_id", "day", "baseline_count", *(c for m in MEASURES for c in _merged(m, count, least))))
+    # At most BUSY_ASSETS rows, whatever the size of the fleet.
+    busy = F.broadcast(rows.groupBy("equipment_id").count().where(F.col("count") > BUSY_READINGS)
+                       .orderBy(F.desc("count"), "equipment_id").limit(BUSY_ASSETS).select("equipment_id"))
+    compared = _compared_by_reading(rows.join(busy, "equipment_id", "left_anti"), days, least).unionByName(
+        _compared_by_day(rows.join(busy, "equipment_id", "left_semi"), days, least))
     far = lambda m: (F.col(f"{m}_spread") > 0) & (F.abs(F.col(m) - F.col(f"{m}_mean")) > spreads * F.col(f"{m}_spread"))
     unusual = F.coalesce(far(MEASURES[0]), F.lit(False))
     for measure in MEASURES[1:]:
         unusual = unusual | F.coalesce(far(measure), F.lit(False))
-    return rows.join(baselines, ["equipment_id", "day"]).select(
+    return compared.select(
         "id", "equipment_id", "baseline_count",
         *(f"{m}_{part}" for m in MEASURES for part in ("mean", "spread")), unusual.alias("unusual"))
 

@@ -41,6 +41,26 @@ def test_shifted_dates_change_no_baseline(spark, data_dir):
     assert as_multiset(trends.unusual_readings(rows).collect()) == as_multiset(trends.unusual_readings(shifted).collect())
 
 
+def test_busy_and_other_assets_get_the_same_baselines(spark, monkeypatch):
+    # Made-up readings with missing and repeated values, an asset that never varied, a repeated id and rows without asset or date.
+    rows = predictions(spark, [(i % 3, 5 * i, None if i % 7 == 0 or i // 5 == 12 else 20.0 + (i % 3) * (i % 11), "Healthy") for i in range(400)])
+    rows = rows.withColumn("vibration", F.when(F.col("equipment_id") == 2, F.col("id") / 7)).unionByName(rows.where("id % 50 = 0"))
+    rows = rows.withColumns({"equipment_id": F.when(F.col("id") != 17, F.col("equipment_id")), "created_at": F.when(F.col("id") != 18, F.col("created_at"))})
+    rounded = [F.round(c, 9).alias(c) if "_mean" in c or "_spread" in c else F.col(c) for c in trends.unusual_readings(rows).columns]
+    others = trends.unusual_readings(rows).select(*rounded).collect()
+    monkeypatch.setattr(trends, "BUSY_READINGS", 0)
+    busy = trends.unusual_readings(rows).select(*rounded).collect()
+    assert as_multiset(others) == as_multiset(busy)
+    assert len(others) == 406 and {r["temperature_mean"] is None for r in others if r["baseline_count"] >= 10} == {True, False}
+
+
+def test_readings_of_ordinary_assets_are_shuffled_once(spark):
+    text = trends.unusual_readings(predictions(spark, [(1, 0, 1.0, "Healthy")]))._jdf.queryExecution().optimizedPlan().toString()
+    others, busy = text.split("\n+- ", 1)
+    assert "Window" in others and "Join Inner" not in others and "Join LeftAnti" in others
+    assert "Join LeftSemi" in busy
+
+
 def alerts(spark, rows):
     """rows: (asset, hours after the start, severity, status)."""
     return _frame(spark, schema.ALERTS, [
