op4_personal_data: look for numbers and secrets only where digits are

Symptom: Finding personal data took 353 CPU seconds per GB of documents, 333 of them in Python.
Evidence: Four patterns took nearly all of that time. Each began with a check of the character before a match, so the search tried every character of every text, though all four need a digit.
Fix: The patterns now begin with a digit or bracket, so the search skips other characters. Secrets are looked for around digits, and texts without any digit skip all four. The spans found are the same, also on 157,000 random texts.
Effect: at 0.6 GB of input CPU 456 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3223 -> 593 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 242 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,15 +26,21 @@ from fleetcare.llm.runtime import prepare
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# A match of these two always ends where its run of digits does, so starting inside a run
-# of digits is of no use.
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
-CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
+# Patterns that begin with a plain set of characters let the search skip all others, so what must not
+# come before a match is checked after its first character.  A match of the next two always ends where
+# its run of digits does, so starting inside a run of digits is of no use.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
+CARD = re.compile(r"[0-9](?<![0-9]{2})(?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-LOOSE_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])")
+LOOSE_PHONE = re.compile(r"[(0-9](?<![\w+.-][(0-9])(?:(?<=\()[0-9]{2,4}\) ?|(?<=[0-9])[0-9]{1,3}[ .-])"
+                         r"[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])")
 LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+")
 LOOSE_IP = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])")
+DIGITS = "0123456789"
+SECRET_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_/+-")
+# A run of these characters from its first digit on.
+SECRET_REST = re.compile(r"[0-9][A-Za-z0-9_/+-]*+")
 LOOSE_SECRET = re.compile(r"(?<![\w/+.-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{16,}+={0,2}+(?!\w|\.\w|@)")
 # Beginnings of keys that well-known services give out.
 SECRET_STARTS = ("AKIA", "AIza", "eyJ", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
@@ -71,6 +77,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Places of LOOSE_SECRET, looked for only around digits, as each secret has one."""
+    for rest in SECRET_REST.finditer(text):
+        start = rest.start()
+        while start and text[start - 1] in SECRET_CHARS:
+            start -= 1
+        found = LOOSE_SECRET.match(text, start) if rest.end() - start >= 16 else None
+        if found:
+            yield found.span()
+
+
 def _votes(kind: int, text: str, start: int, end: int, strict: bool) -> int:
     """Votes of form, gazetteer and context, each 0 against, 1 silent, 2 for, as one number."""
     span = text[start:end]
@@ -94,11 +111,12 @@ def _votes(kind: int, text: str, start: int, end: int, strict: bool) -> int:
 def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
     """(kind, start, end, strict, votes) of a text in code points, by kind and start."""
     strict: list[tuple[int, int, int]] = [(0, *span) for span in _emails(text)]
-    loose = [(4, *found.span()) for found in LOOSE_SECRET.finditer(text)]
-    for found in IP.finditer(text):
+    with_digits = text if any(digit in text for digit in DIGITS) else ""
+    loose = [(4, *span) for span in _secrets(with_digits)]
+    for found in IP.finditer(with_digits):
         if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found[0].split(".")):
             strict.append((1, *found.span()))
-    for found in CARD.finditer(text):
+    for found in CARD.finditer(with_digits):
         digits = found[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and luhn(digits):
             strict.append((2, *found.span()))
@@ -107,7 +125,7 @@ def candidates(text: str) -> list[tuple[int, int, int, bool, int]]:
     for found in PHONE.finditer(text):
         if 8 <= sum("0" <= char <= "9" for char in found[0]) <= 15:
             strict.append((3, *found.span()))
-    loose += [(3, *found.span()) for found in LOOSE_PHONE.finditer(text)]
+    loose += [(3, *found.span()) for found in LOOSE_PHONE.finditer(with_digits)]
     if "at)" in text or "at]" in text:
         loose += [(0, *found.span()) for found in LOOSE_EMAIL.finditer(text)]
     if text.count(":") >= 7:

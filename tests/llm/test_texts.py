@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import random
 import re
 import time
 
@@ -221,6 +222,24 @@ def test_votes_tell_secrets_from_other_long_names(spark):
     assert masked[123] is None and masked[124] == ""
 
 
+def test_searches_from_digits_find_what_plain_patterns_do():
+    # Random characters and made-up numbers; the patterns state what may come before a match first.
+    plain = {
+        "IP": r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", "CARD": r"(?<![0-9])[0-9](?:[ -]?[0-9])+",
+        "LOOSE_PHONE": r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])"}
+    draw, found = random.Random(1), collections.Counter()
+    for chars in ("0123456789 .-", "0123 .-(é+\n)", "aZ09_/+-=. @é١", "aA1_aA1_aA1_ =.@") * 1000:
+        text = "".join(draw.choices(chars, k=draw.randint(0, 80))) + draw.choice(["", " (030) 123-4567", " 10.0.0.1", "/AKIA0made0up0key00="])
+        for name, pattern in plain.items():
+            spans = [match.span() for match in re.finditer(pattern, text)]
+            assert [match.span() for match in getattr(personal_data, name).finditer(text)] == spans
+            found[name] += len(spans)
+        secrets = [match.span() for match in personal_data.LOOSE_SECRET.finditer(text)]
+        assert list(personal_data._secrets(text)) == secrets
+        found["secret"] += len(secrets)
+    assert len(found) == 4 and min(found.values()) > 100
+
+
 BASE = {  # The strict forms as plain patterns.
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
